@@ -76,17 +76,17 @@ def build_songplays(events: DataFrame, songs: DataFrame, start: int = 0) -> Data
     return assign_identity(tuples, "songplay_id", start=start).select(*SONGPLAYS.names)
 
 
-def build_users(events: DataFrame) -> DataFrame:
+def build_users(events: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct (user_id, first_name, last_name, gender, level) of events with a user id."""
     rows = (
         events.where(F.col("user_id").isNotNull())
         .select(F.col("user_id").cast("int").alias("user_id"), "first_name", "last_name", "gender", "level")
         .distinct()
     )
-    return enforce_not_null(rows, USERS)
+    return enforce_not_null(rows, USERS) if guard else rows
 
 
-def build_songs(songs: DataFrame) -> DataFrame:
+def build_songs(songs: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct (song_id, title, artist_id, year, duration) of catalogue rows with a song id."""
     rows = (
         songs.where(F.col("song_id").isNotNull())
@@ -94,10 +94,10 @@ def build_songs(songs: DataFrame) -> DataFrame:
                 whole_part(F.col("duration")).alias("duration"))
         .distinct()
     )
-    return enforce_not_null(rows, SONGS)
+    return enforce_not_null(rows, SONGS) if guard else rows
 
 
-def build_artists(songs: DataFrame) -> DataFrame:
+def build_artists(songs: DataFrame, guard: bool = True) -> DataFrame:
     """Distinct artist tuples of catalogue rows with an artist id."""
     rows = (
         songs.where(F.col("artist_id").isNotNull())
@@ -110,10 +110,10 @@ def build_artists(songs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return enforce_not_null(rows, ARTISTS)
+    return enforce_not_null(rows, ARTISTS) if guard else rows
 
 
-def build_times(events: DataFrame) -> DataFrame:
+def build_times(events: DataFrame, guard: bool = True) -> DataFrame:
     """One row per distinct second with any event, plus six calendar fields.
 
     Seconds are deduplicated first, so only one column is shuffled; the
@@ -121,7 +121,7 @@ def build_times(events: DataFrame) -> DataFrame:
     """
     seconds = events.where(F.col("ts").isNotNull()).select(start_time("ts").alias("start_time")).distinct()
     rows = seconds.select("start_time", *calendar_fields("start_time"))
-    return enforce_not_null(rows, TIMES)
+    return enforce_not_null(rows, TIMES) if guard else rows
 
 
 def whole_part(value):

@@ -26,30 +26,48 @@ class LoadRejected(RuntimeError):
     """A load found records it cannot stage; they are listed in ``load_errors``."""
 
 
+def _event_text(lines: DataFrame, keys: list[str]) -> DataFrame:
+    records = scan_log_records(lines)
+    return extract_members(records, keys, STAGING_EVENTS.names, ["file", "line_no", "raw"])
+
+
+def _song_text(documents: DataFrame) -> DataFrame:
+    records = scan_song_documents(documents)
+    return extract_members(records, STAGING_SONGS.names, STAGING_SONGS.names, ["file", "raw"])
+
+
 def checked_events(lines: DataFrame, keys: list[str], epoch_millis: bool = False) -> DataFrame:
     """Log records with typed staging columns and their blocking issues."""
-    records = scan_log_records(lines)
-    text = extract_members(records, keys, STAGING_EVENTS.names, ["file", "line_no", "raw"])
     return check_records(
-        text, STAGING_EVENTS, ["file", "line_no", "raw"], ("ts",) if epoch_millis else ()
+        _event_text(lines, keys), STAGING_EVENTS, ["file", "line_no", "raw"], ("ts",) if epoch_millis else ()
     )
 
 
 def checked_songs(documents: DataFrame) -> DataFrame:
     """Song objects with typed staging columns and their blocking issues."""
-    records = scan_song_documents(documents)
-    text = extract_members(records, STAGING_SONGS.names, STAGING_SONGS.names, ["file", "raw"])
-    return check_records(text, STAGING_SONGS, ["file", "raw"])
+    return check_records(_song_text(documents), STAGING_SONGS, ["file", "raw"])
+
+
+def event_rejects(lines: DataFrame, keys: list[str], epoch_millis: bool = False, spec: TableSpec = STAGING_EVENTS):
+    """Rejects of the log records, one row per blocked (record, column)."""
+    return rejected_rows(
+        _event_text(lines, keys), spec, ["file", "line_no", "raw"], F.localtimestamp(),
+        ("ts",) if epoch_millis else (),
+    )
+
+
+def song_rejects(documents: DataFrame) -> DataFrame:
+    """Rejects of the song objects, one row per blocked (record, column)."""
+    return rejected_rows(_song_text(documents), STAGING_SONGS, ["file", "raw"], F.localtimestamp())
 
 
 def load_errors(lines: DataFrame | None, keys: list[str] | None, documents: DataFrame | None) -> DataFrame:
     """Every (record, column) that would block staging, in the rejects layout."""
-    now = F.localtimestamp()
     parts = []
     if lines is not None:
-        parts.append(rejected_rows(checked_events(lines, keys), STAGING_EVENTS.name, now))
+        parts.append(event_rejects(lines, keys))
     if documents is not None:
-        parts.append(rejected_rows(checked_songs(documents), STAGING_SONGS.name, now))
+        parts.append(song_rejects(documents))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -62,26 +80,33 @@ def record_rejects(warehouse: Warehouse, rejects: DataFrame) -> DataFrame:
     return warehouse.table("load_errors").orderBy(F.col("load_time").desc())
 
 
-def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str]) -> None:
+def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str], rejects) -> None:
     try:
         fail_on_issues(checked, spec, where).write.insertInto(warehouse.name(spec.name))
     except Exception as exc:
-        rejects = rejected_rows(checked, spec.name, F.localtimestamp())
-        rejects.write.insertInto(warehouse.name("load_errors"))
+        found = rejects()
+        found.write.insertInto(warehouse.name("load_errors"))
         n = warehouse.table("load_errors").where(F.col("table_name") == spec.name).count()
         if n == 0:
             raise
         raise LoadRejected(f"{spec.name}: records rejected; see {warehouse.name('load_errors')}") from exc
 
 
-def stage_events(warehouse: Warehouse, lines: DataFrame, keys: list[str], epoch_millis: bool = False) -> None:
-    """Append every log record to ``staging_events`` through the path list, all or nothing."""
-    _load(warehouse, checked_events(lines, keys, epoch_millis), STAGING_EVENTS, ["file", "line_no"])
+def stage_events(
+    warehouse: Warehouse, lines: DataFrame, keys: list[str], epoch_millis: bool = False,
+    spec: TableSpec = STAGING_EVENTS,
+) -> None:
+    """Append every log record to ``spec`` (``staging_events``) through the path list, all or nothing.
+
+    ``epoch_millis`` reads ``ts`` as epoch milliseconds into a timestamp column.
+    """
+    _load(warehouse, checked_events(lines, keys, epoch_millis), spec, ["file", "line_no"],
+          lambda: event_rejects(lines, keys, epoch_millis, spec))
 
 
 def stage_songs(warehouse: Warehouse, documents: DataFrame) -> None:
     """Append every song object to ``staging_songs`` by key name, all or nothing."""
-    _load(warehouse, checked_songs(documents), STAGING_SONGS, ["file"])
+    _load(warehouse, checked_songs(documents), STAGING_SONGS, ["file"], lambda: song_rejects(documents))
 
 
 def stage(warehouse: Warehouse, lines: DataFrame, keys: list[str], documents: DataFrame) -> None:

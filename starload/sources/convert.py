@@ -53,23 +53,33 @@ def check_records(
 
     ``text`` holds ``raw`` and one text column per staging column. Columns named
     in ``epoch_millis`` are read as epoch milliseconds into ``timestamp_ntz``.
+    The parse check, the text and the typed value are each computed once, in
+    successive projections, and the issue list only refers to those columns.
     """
-    parsed = is_single_object("raw")
-    typed, issues = [], []
+    kept = [c for c in keep if c != "raw"]
+    staged = text.select(
+        *kept, "raw", is_single_object("raw").alias("_ok"),
+        *[F.col(c).alias(f"_t_{c}") for c in spec.names],
+    )
+    typed = staged.select(
+        *kept, "raw", "_ok", *[f"_t_{c}" for c in spec.names],
+        *[
+            convert_text(F.col(f"_t_{c}"), "epoch_millis" if c in epoch_millis else k).alias(c)
+            for c, k in spec.columns
+        ],
+    )
+    ok = F.col("_ok")
+    issues = []
     for column, kind in spec.columns:
-        source = F.col(column)
-        target_kind = "epoch_millis" if column in epoch_millis else kind
-        value = convert_text(source, target_kind)
-        typed.append(value.alias(column))
+        source, value = F.col(f"_t_{column}"), F.col(column)
         if kind == "string":
             failed = F.octet_length(source) > F.lit(spec.width(column))
-            issues.append(_issue(column, "width", parsed & failed))
+            issues.append(_issue(column, "width", ok & failed))
         else:
             failed = source.isNotNull() & (F.trim(source) != "") & value.isNull()
-            issues.append(_issue(column, "convert", parsed & failed))
-    parse_issue = _issue_null_column("parse", ~parsed)
-    every = F.filter(F.array(parse_issue, *issues), lambda x: x.isNotNull())
-    return text.select(*keep, *typed, every.alias("issues"))
+            issues.append(_issue(column, "convert", ok & failed))
+    every = F.filter(F.array(_issue_null_column("parse", ~ok), *issues), lambda x: x.isNotNull())
+    return typed.select(*keep, *spec.names, every.alias("issues"))
 
 
 def _issue_null_column(reason: str, failed: Column) -> Column:
@@ -97,22 +107,52 @@ def fail_on_issues(checked: DataFrame, spec: TableSpec, where: list[str]) -> Dat
     return checked.select(guarded.alias(first), *spec.names[1:])
 
 
-def rejected_rows(checked: DataFrame, table_name: str, load_time: Column) -> DataFrame:
-    """One row per blocked (record, column) in the rejects layout."""
-    line_no = F.col("line_no") if "line_no" in checked.columns else F.lit(None)
-    return (
-        checked.where(F.size("issues") > 0)
-        .select(
-            load_time.alias("load_time"),
-            F.lit(table_name).alias("table_name"),
-            "file",
-            line_no.cast("int").alias("line_no"),
-            "raw",
-            F.explode("issues").alias("issue"),
-        )
-        .select(
-            "load_time", "table_name", "file", "line_no",
-            F.col("issue.column_name").alias("column_name"), "raw",
-            F.col("issue.reason").alias("reason"),
+def rejected_rows(
+    text: DataFrame,
+    spec: TableSpec,
+    keep: list[str],
+    load_time: Column,
+    epoch_millis: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per blocked (record, column) in the rejects layout.
+
+    The checks run in long form: each record becomes one row per column (or a
+    single row when it does not parse), and one small expression per row
+    decides the reason. This keeps the plan narrow however many columns the
+    table has, and the only filter sits above the generator.
+    """
+    line_no = F.col("line_no") if "line_no" in keep else F.lit(None)
+    ok = is_single_object("raw")
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit("epoch_millis" if c in epoch_millis else k).alias("kind"),
+            F.lit(spec.width(c)).alias("width"),
+            F.col(c).alias("text"),
         )
+        for c, k in spec.columns
+    ])
+    parse = F.array(F.struct(
+        F.lit(None).cast("string").alias("column_name"), F.lit("parse").alias("kind"),
+        F.lit(0).alias("width"), F.lit(None).cast("string").alias("text"),
+    ))
+    long = text.select(
+        "file", line_no.cast("int").alias("line_no"), "raw",
+        F.explode(F.when(ok, cells).otherwise(parse)).alias("cell"),
+    )
+    kind, value = F.col("cell.kind"), F.col("cell.text")
+    nonblank = value.isNotNull() & (F.trim(value) != "")
+    converted = F.when(kind == "int", convert_text(value, "int").isNotNull()).when(
+        kind == "bigint", convert_text(value, "bigint").isNotNull()
+    ).when(kind == "decimal", convert_text(value, "decimal").isNotNull()).when(
+        kind == "epoch_millis", convert_text(value, "epoch_millis").isNotNull()
+    )
+    reason = (
+        F.when(kind == "parse", F.lit("parse"))
+        .when((kind == "string") & (F.octet_length(value) > F.col("cell.width")), F.lit("width"))
+        .when((kind != "string") & nonblank & ~converted, F.lit("convert"))
     )
+    return long.select(
+        load_time.alias("load_time"), F.lit(spec.name).alias("table_name"), "file", "line_no",
+        F.col("cell.column_name").alias("column_name"), "raw", reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
