@@ -77,15 +77,16 @@ def load_errors(lines: DataFrame | None, keys: list[str] | None, documents: Data
 def record_rejects(warehouse: Warehouse, rejects: DataFrame) -> DataFrame:
     """Append rejects to the warehouse's ``load_errors`` table; read it newest first."""
     rejects.write.insertInto(warehouse.name("load_errors"))
+    warehouse.refresh("load_errors")
     return warehouse.table("load_errors").orderBy(F.col("load_time").desc())
 
 
 def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str], rejects) -> None:
     try:
         fail_on_issues(checked, spec, where).write.insertInto(warehouse.name(spec.name))
+        warehouse.refresh(spec.name)
     except Exception as exc:
-        found = rejects()
-        found.write.insertInto(warehouse.name("load_errors"))
+        record_rejects(warehouse, rejects())
         n = warehouse.table("load_errors").where(F.col("table_name") == spec.name).count()
         if n == 0:
             raise

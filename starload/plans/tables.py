@@ -50,6 +50,14 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def refresh(self, table: str) -> None:
+        """Drop cached file listings of ``table``.
+
+        A write made from another session of the same application, such as a
+        streaming micro-batch, leaves this session's listing stale.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -102,6 +110,24 @@ def append_rows(df: DataFrame, warehouse: Warehouse, table: str) -> None:
     checked.write.insertInto(warehouse.name(table), overwrite=False)
     if spec.sort_key and not spec.bucketed:
         warehouse.spark.sql(f"ANALYZE TABLE {warehouse.name(table)} COMPUTE STATISTICS NOSCAN")
+    warehouse.refresh(table)
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace only the partitions of table ``name`` that ``df`` has rows for.
+
+    ``insertInto`` takes the overwrite mode from the session, not from a write
+    option, so the session setting is switched for this write and restored.
+    """
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key)
+    conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        conf.set(key, before)
+    df.sparkSession.catalog.refreshTable(name)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

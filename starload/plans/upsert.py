@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.activity import merge_current_users
-from starload.plans.tables import Warehouse
+from starload.plans.tables import Warehouse, overwrite_partitions
 
 CURRENT_USERS_COLUMNS = (
     "user_id INT, first_name STRING, last_name STRING, gender STRING, level STRING, "
@@ -39,9 +39,12 @@ def upsert_current_users(
     stored = spark.table(name).join(touched, "slice", "left_semi").drop("slice")
     merged = merge_current_users(stored, incoming.drop("slice")).withColumn("slice", _slice(n))
     merged = merged.checkpoint(eager=True)
-    (merged.select("user_id", "first_name", "last_name", "gender", "level", "updated_at", "slice")
-       .write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+    overwrite_partitions(
+        merged.select("user_id", "first_name", "last_name", "gender", "level", "updated_at", "slice"), name
+    )
+    warehouse.refresh(table)
 
 
 def read_current_users(warehouse: Warehouse, table: str = "current_users") -> DataFrame:
+    warehouse.refresh(table)
     return warehouse.table(table).drop("slice")
