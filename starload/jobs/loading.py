@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.timeparts import utc_date
 from starload.operators import constraints, star
+from starload.operators.identity import assign_identity
 from starload.plans import etl
 from starload.plans.tables import Warehouse, append_rows as append_to, write_colocated as colocate
 from starload.plans.tables import clear_table as truncate, copy_table as ctas, write_replicated as replicate
@@ -228,7 +229,10 @@ def merge_songplays(spark: SparkSession, folder: str) -> DataFrame:
 # Quality ----------------------------------------------------------------------
 
 def _built(events: DataFrame, songs: DataFrame, with_ids: bool = False) -> dict[str, DataFrame]:
-    fact = star.build_songplays(events, songs) if with_ids else star.songplay_tuples(events, songs)
+    # Candidate rows before any guard: the reports describe what an insert would meet.
+    fact = star.songplay_tuples(events, songs)
+    if with_ids:
+        fact = assign_identity(fact, "songplay_id")
     return {
         "staging_events": events,
         "staging_songs": songs,
@@ -297,3 +301,195 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
         tall = rows if tall is None else tall.unionByName(rows)
     wide = tall.groupBy().pivot("metric", order).agg(F.first("n"))
     return wide.select(*order)
+
+
+# Reference SQL (DuckDB) over the input tables, as views named after them -----
+
+SCAN_LOG_RECORDS_SQL = r"""
+SELECT file, raw FROM (
+  SELECT file, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS raw FROM log_lines
+) WHERE raw <> ''
+"""
+
+# Top-level objects of a document, values nested at most two levels deep.
+_DOC_OBJECT = r"""\{(?:[^{}"]|"(?:[^"\\]|\\.)*"|\{(?:[^{}"]|"(?:[^"\\]|\\.)*"|\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\})*\})*\}"""
+
+SCAN_SONG_DOCUMENTS_SQL = f"""
+SELECT file, unnest(regexp_extract_all(body, '{_DOC_OBJECT}')) AS raw FROM song_docs
+"""
+
+LATE_LOG_RECORDS_SQL = r"""
+WITH rec AS (
+  SELECT file, CAST(regexp_extract(file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_date,
+         CAST(make_timestamp(TRY_CAST(json_extract_string(trim(raw, E' \t\r\n'), '$.ts') AS BIGINT) * 1000) AS DATE)
+           AS ts_date
+  FROM log_lines WHERE trim(raw, E' \t\r\n') <> ''
+)
+SELECT file, file_date, count(*) AS records, count(*) FILTER (WHERE ts_date < file_date) AS late,
+       CAST(greatest(coalesce(date_diff('day', min(ts_date), file_date), 0), 0) AS INTEGER) AS max_days_late
+FROM rec GROUP BY file, file_date
+"""
+
+SCAN_TABLE_SQL = "SELECT * FROM listen_events"
+COPY_TABLE_SQL = "SELECT * FROM song_catalogue"
+CLEAR_TABLE_SQL = "SELECT CAST(0 AS BIGINT) AS n, 10 AS column_count"
+
+_USERS = "SELECT DISTINCT user_id, first_name, last_name, gender, level FROM listen_events WHERE user_id IS NOT NULL"
+APPEND_ROWS_SQL = f"SELECT * FROM ({_USERS}) UNION ALL SELECT * FROM ({_USERS})"
+WRITE_REPLICATED_SQL = f"SELECT * FROM ({_USERS}) ORDER BY user_id"
+
+_TUPLES = """
+SELECT DISTINCT make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.user_id, e.level,
+       s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+FROM listen_events e LEFT JOIN song_catalogue s ON e.song = s.title AND e.artist = s.artist_name
+WHERE e.page = 'NextSong'
+"""
+_TIMES = """
+SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM listen_events WHERE ts IS NOT NULL
+"""
+
+WRITE_COLOCATED_SQL = f"""
+SELECT p.start_time, p.user_id, p.session_id, p.song_id,
+       CAST(hour(p.start_time) AS INTEGER) AS hour, CAST(day(p.start_time) AS INTEGER) AS day,
+       CAST(weekofyear(p.start_time) AS INTEGER) AS week, CAST(month(p.start_time) AS INTEGER) AS month,
+       CAST(year(p.start_time) AS INTEGER) AS year, CAST(dayofweek(p.start_time) + 1 AS INTEGER) AS weekday
+FROM ({_TUPLES}) p
+"""
+
+_STAR_COUNTS = f"""
+SELECT 'songplays' AS table_name, (SELECT count(*) FROM ({_TUPLES})) AS n
+UNION ALL SELECT 'users', (SELECT count(*) FROM ({_USERS}))
+UNION ALL SELECT 'songs', (SELECT count(*) FROM (
+  SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue WHERE song_id IS NOT NULL))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM (
+  SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude), trunc(artist_longitude)
+  FROM song_catalogue WHERE artist_id IS NOT NULL))
+UNION ALL SELECT 'times', (SELECT count(*) FROM ({_TIMES}))
+"""
+
+LOAD_STAR_SQL = _STAR_COUNTS
+
+ROW_COUNTS_SQL = f"""
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM listen_events) AS n
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_catalogue)
+UNION ALL {_STAR_COUNTS}
+"""
+
+LOAD_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM listen_events) AS staged_events,
+       (SELECT count(*) FROM song_catalogue) AS staged_songs,
+       (SELECT count(*) FROM listen_events WHERE page = 'NextSong') AS staged_plays,
+       (SELECT count(*) FROM ({_TUPLES})) AS songplays,
+       (SELECT count(*) FROM ({_USERS})) AS users,
+       (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, trunc(duration)
+                              FROM song_catalogue WHERE song_id IS NOT NULL)) AS songs,
+       (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude),
+                              trunc(artist_longitude) FROM song_catalogue WHERE artist_id IS NOT NULL)) AS artists,
+       (SELECT count(*) FROM ({_TIMES})) AS times,
+       (SELECT count(*) FROM ({_TUPLES}) WHERE song_id IS NULL) AS no_song,
+       (SELECT count(*) FROM ({_TUPLES}) WHERE user_id IS NULL) AS no_user,
+       (SELECT count(*) FROM (SELECT user_id FROM ({_USERS}) GROUP BY user_id HAVING count(*) > 1))
+         AS repeated_user_keys,
+       (SELECT count(*) FROM (SELECT artist_id FROM (
+          SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude), trunc(artist_longitude)
+          FROM song_catalogue WHERE artist_id IS NOT NULL) GROUP BY artist_id HAVING count(*) > 1))
+         AS repeated_artist_keys
+"""
+
+AUDIT_FOREIGN_KEYS_SQL = f"""
+WITH p AS ({_TUPLES}), u AS ({_USERS}),
+s AS (SELECT DISTINCT song_id, artist_id FROM song_catalogue WHERE song_id IS NOT NULL),
+a AS (SELECT DISTINCT artist_id FROM song_catalogue WHERE artist_id IS NOT NULL),
+t AS ({_TIMES})
+SELECT 'fk_start_time_log' AS constraint_name,
+       (SELECT count(*) FROM p WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT start_time FROM t)) AS orphans
+UNION ALL SELECT 'fk_user_log',
+       (SELECT count(*) FROM p WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u))
+UNION ALL SELECT 'fk_song_log',
+       (SELECT count(*) FROM p WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM s))
+UNION ALL SELECT 'fk_artist_log',
+       (SELECT count(*) FROM p WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM a))
+UNION ALL SELECT 'fk_artist_song',
+       (SELECT count(*) FROM s WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM a))
+"""
+
+AUDIT_PRIMARY_KEYS_SQL = f"""
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS n
+FROM ({_USERS}) GROUP BY user_id HAVING count(*) > 1
+UNION ALL
+SELECT 'songs', song_id, count(*) FROM (
+  SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue WHERE song_id IS NOT NULL)
+GROUP BY song_id HAVING count(*) > 1
+UNION ALL
+SELECT 'artists', artist_id, count(*) FROM (
+  SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude), trunc(artist_longitude)
+  FROM song_catalogue WHERE artist_id IS NOT NULL)
+GROUP BY artist_id HAVING count(*) > 1
+"""
+
+ENFORCE_NOT_NULL_SQL = f"""
+WITH p AS ({_TUPLES}), u AS ({_USERS}),
+s AS (SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue WHERE song_id IS NOT NULL),
+a AS (SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude), trunc(artist_longitude)
+      FROM song_catalogue WHERE artist_id IS NOT NULL),
+t AS ({_TIMES})
+SELECT 'songplays' AS table_name, 'songplay_id' AS column_name, CAST(0 AS BIGINT) AS violations
+UNION ALL SELECT 'songplays', 'start_time', count(*) FILTER (WHERE start_time IS NULL) FROM p
+UNION ALL SELECT 'users', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM u
+UNION ALL SELECT 'users', 'first_name', count(*) FILTER (WHERE first_name IS NULL) FROM u
+UNION ALL SELECT 'users', 'last_name', count(*) FILTER (WHERE last_name IS NULL) FROM u
+UNION ALL SELECT 'songs', 'song_id', count(*) FILTER (WHERE song_id IS NULL) FROM s
+UNION ALL SELECT 'songs', 'title', count(*) FILTER (WHERE title IS NULL) FROM s
+UNION ALL SELECT 'songs', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL) FROM s
+UNION ALL SELECT 'artists', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL) FROM a
+UNION ALL SELECT 'artists', 'name', count(*) FILTER (WHERE artist_name IS NULL) FROM a
+UNION ALL SELECT 'times', 'start_time', count(*) FILTER (WHERE start_time IS NULL) FROM t
+UNION ALL SELECT 'times', 'hour', 0 UNION ALL SELECT 'times', 'day', 0 UNION ALL SELECT 'times', 'week', 0
+UNION ALL SELECT 'times', 'month', 0 UNION ALL SELECT 'times', 'year', 0 UNION ALL SELECT 'times', 'weekday', 0
+"""
+
+# Staged records of the raw delivery: trimmed lines, and top-level objects of each document.
+_STAGED = r"""
+WITH rec AS (
+  SELECT trim(raw, E' \t\r\n') AS r FROM log_lines WHERE trim(raw, E' \t\r\n') <> ''
+), ev AS (
+  SELECT json_extract_string(r, '$.artist') AS artist, json_extract_string(r, '$.firstName') AS first_name,
+         json_extract_string(r, '$.lastName') AS last_name, json_extract_string(r, '$.gender') AS gender,
+         json_extract_string(r, '$.level') AS level, json_extract_string(r, '$.location') AS location,
+         json_extract_string(r, '$.page') AS page, json_extract_string(r, '$.song') AS song,
+         json_extract_string(r, '$.userAgent') AS user_agent,
+         TRY_CAST(json_extract_string(r, '$.sessionId') AS INTEGER) AS session_id,
+         TRY_CAST(json_extract_string(r, '$.ts') AS BIGINT) AS ts,
+         TRY_CAST(json_extract_string(r, '$.userId') AS INTEGER) AS user_id
+  FROM rec
+), obj AS (
+  SELECT unnest(regexp_extract_all(body, 'OBJECT')) AS o FROM song_docs
+), sg AS (
+  SELECT json_extract_string(o, '$.artist_id') AS artist_id, json_extract_string(o, '$.artist_name') AS artist_name,
+         json_extract_string(o, '$.artist_location') AS artist_location,
+         json_extract_string(o, '$.song_id') AS song_id, json_extract_string(o, '$.title') AS title,
+         trunc(TRY_CAST(json_extract_string(o, '$.artist_latitude') AS DOUBLE)) AS lat,
+         trunc(TRY_CAST(json_extract_string(o, '$.artist_longitude') AS DOUBLE)) AS lon,
+         trunc(TRY_CAST(json_extract_string(o, '$.duration') AS DOUBLE)) AS duration,
+         TRY_CAST(json_extract_string(o, '$.year') AS INTEGER) AS year
+  FROM obj
+)
+""".replace("OBJECT", _DOC_OBJECT)
+
+_RAW_COUNTS = """
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM ev) AS n
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM sg)
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM (
+  SELECT DISTINCT e.ts // 1000, e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+  FROM ev e LEFT JOIN sg s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong'))
+UNION ALL SELECT 'users', (SELECT count(*) FROM (
+  SELECT DISTINCT user_id, first_name, last_name, gender, level FROM ev WHERE user_id IS NOT NULL))
+UNION ALL SELECT 'songs', (SELECT count(*) FROM (
+  SELECT DISTINCT song_id, title, artist_id, year, duration FROM sg WHERE song_id IS NOT NULL))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM (
+  SELECT DISTINCT artist_id, artist_name, artist_location, lat, lon FROM sg WHERE artist_id IS NOT NULL))
+UNION ALL SELECT 'times', (SELECT count(*) FROM (SELECT DISTINCT ts // 1000 FROM ev WHERE ts IS NOT NULL))
+"""
+
+RUN_ETL_SQL = _STAGED + _RAW_COUNTS
+RERUN_ETL_SQL = _STAGED + f"SELECT table_name, 2 * n AS n FROM ({_RAW_COUNTS})"

@@ -169,3 +169,191 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     # A second merge of the same rows must change nothing.
     upsert_current_users(warehouse, current)
     return read_current_users(warehouse)
+
+
+# Reference SQL (DuckDB) over the input tables, as views named after them -----
+
+# The song-play fact without ids: distinct play tuples, seconds truncated.
+SONGPLAY_TUPLES_CTE = """
+WITH songplays AS (
+  SELECT DISTINCT make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.user_id, e.level,
+         s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+  FROM listen_events e
+  LEFT JOIN song_catalogue s ON e.song = s.title AND e.artist = s.artist_name
+  WHERE e.page = 'NextSong'
+)
+"""
+
+PAGE_COUNTS_SQL = """
+SELECT page, auth, count(*) AS events, count(DISTINCT user_id) AS users
+FROM (SELECT DISTINCT * FROM listen_events) GROUP BY page, auth
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS activity_date, count(DISTINCT user_id) AS users
+FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+NEW_LISTENERS_BY_DAY_SQL = """
+SELECT CAST(make_timestamp(first_ts * 1000) AS DATE) AS first_date, count(*) AS listeners
+FROM (SELECT user_id, min(ts) AS first_ts FROM listen_events
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id)
+GROUP BY 1
+"""
+
+ERROR_EVENTS_BY_DAY_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE status = 404) AS errors,
+       CAST(count(*) FILTER (WHERE status = 404) AS DOUBLE) / count(*) AS error_rate
+FROM (SELECT DISTINCT * FROM listen_events) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT session_id, user_id, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       min(ts) AS first_ts, max(ts) AS last_ts, max(ts) - min(ts) AS duration_ms
+FROM (SELECT DISTINCT * FROM listen_events)
+WHERE ts IS NOT NULL AND session_id IS NOT NULL GROUP BY session_id, user_id
+"""
+
+LISTENING_TIME_BY_USER_SQL = """
+SELECT user_id, count(*) AS plays, CAST(sum(CAST(length AS DECIMAL(38,10))) AS DOUBLE) AS seconds
+FROM (SELECT DISTINCT * FROM listen_events)
+WHERE page = 'NextSong' AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+CANCELLATIONS_SQL = """
+SELECT user_id, ts AS first_cancel_ts, level FROM (
+  SELECT user_id, ts, level, row_number() OVER (
+    PARTITION BY user_id ORDER BY ts ASC NULLS LAST, CASE WHEN level = 'paid' THEN 0 ELSE 1 END, level NULLS FIRST
+  ) AS rn
+  FROM listen_events WHERE page = 'Cancellation Confirmation' AND user_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+LEVEL_PERIODS_CTE = """
+WITH r AS (
+  SELECT DISTINCT user_id, ts, level FROM listen_events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+), o AS (
+  SELECT *, CASE level WHEN 'free' THEN 0 WHEN 'paid' THEN 1 ELSE 2 END AS rk,
+         lag(level) OVER (PARTITION BY user_id
+                          ORDER BY ts, CASE level WHEN 'free' THEN 0 WHEN 'paid' THEN 1 ELSE 2 END, level) AS prev
+  FROM r
+), s AS (
+  SELECT user_id, level, ts AS valid_from, rk FROM o WHERE prev IS NULL OR prev <> level
+), periods AS (
+  SELECT user_id, level, valid_from,
+         lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, rk, level) AS valid_to, rk
+  FROM s
+)
+"""
+
+USER_LEVEL_HISTORY_SQL = LEVEL_PERIODS_CTE + "SELECT user_id, level, valid_from, valid_to FROM periods"
+
+UPGRADES_BY_DAY_SQL = LEVEL_PERIODS_CTE + """
+, changes AS (
+  SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY valid_from, rk, level) AS prev FROM periods
+)
+SELECT CAST(make_timestamp(valid_from * 1000) AS DATE) AS change_date,
+       count(*) FILTER (WHERE prev = 'free' AND level = 'paid') AS upgrades,
+       count(*) FILTER (WHERE prev = 'paid' AND level = 'free') AS downgrades
+FROM changes WHERE prev IS NOT NULL GROUP BY 1
+"""
+
+UPSERT_USERS_SQL = """
+SELECT user_id, first_name, last_name, gender, level, ts AS updated_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id ORDER BY ts DESC,
+      CASE level WHEN 'paid' THEN 2 WHEN 'free' THEN 1 ELSE 0 END DESC,
+      first_name DESC NULLS LAST, last_name DESC NULLS LAST, gender DESC NULLS LAST, level DESC NULLS LAST
+  ) AS rn
+  FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+) WHERE rn = 1
+"""
+
+ARTIST_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT artist_id, artist_name FROM song_catalogue
+  WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+), pairs AS (
+  SELECT DISTINCT a.artist_id AS src, b.artist_id AS dst FROM e a JOIN e b ON a.artist_name = b.artist_name
+), reach(src, dst) AS (
+  SELECT src, dst FROM pairs
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src
+)
+SELECT src AS artist_id, min(dst) AS group_id FROM reach GROUP BY src
+"""
+
+
+def _top_sql(key: str) -> str:
+    return SONGPLAY_TUPLES_CTE + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY plays DESC, {key}) AS INTEGER) AS rank, {key}, plays
+  FROM (SELECT {key}, count(*) AS plays FROM songplays WHERE {key} IS NOT NULL GROUP BY {key})
+) WHERE rank <= 10
+"""
+
+
+TOP_SONGS_SQL = _top_sql("song_id")
+TOP_ARTISTS_SQL = _top_sql("artist_id")
+
+ARTIST_REACH_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT artist_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM songplays WHERE artist_id IS NOT NULL GROUP BY artist_id
+"""
+
+PLAYS_BY_HOUR_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM songplays GROUP BY 1
+"""
+
+PLAYS_BY_WEEKDAY_LEVEL_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday, level, count(*) AS plays
+FROM songplays GROUP BY 1, 2
+"""
+
+DAILY_PLAYS_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT CAST(start_time AS DATE) AS play_date, count(*) AS plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays, count(*) FILTER (WHERE level = 'free') AS free_plays,
+       count(DISTINCT user_id) AS listeners
+FROM songplays GROUP BY 1
+"""
+
+USER_PLAY_STATS_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT user_id, count(*) AS plays, count(DISTINCT song_id) AS songs,
+       min(start_time) AS first_play, max(start_time) AS last_play
+FROM songplays WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+PLAYS_BY_LOCATION_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT location, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM songplays GROUP BY location
+"""
+
+REPEAT_LISTENS_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT user_id, song_id, count(*) AS plays FROM songplays
+WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY user_id, song_id HAVING count(*) >= 2
+"""
+
+SONGS_NEVER_PLAYED_SQL = SONGPLAY_TUPLES_CTE + """
+SELECT DISTINCT song_id FROM song_catalogue
+WHERE song_id IS NOT NULL
+  AND song_id NOT IN (SELECT song_id FROM songplays WHERE song_id IS NOT NULL)
+"""
+
+UNMATCHED_PLAYS_SQL = """
+SELECT song, artist, count(*) AS plays FROM listen_events e
+WHERE page = 'NextSong'
+  AND NOT EXISTS (SELECT 1 FROM song_catalogue s WHERE s.title = e.song AND s.artist_name = e.artist)
+GROUP BY song, artist
+"""
+
+MATCH_RATE_BY_DAY_SQL = """
+SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE matched) AS matched,
+       CAST(count(*) FILTER (WHERE matched) AS DOUBLE) / count(*) AS match_rate
+FROM (
+  SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS play_date,
+         EXISTS (SELECT 1 FROM song_catalogue s WHERE s.title = e.song AND s.artist_name = e.artist) AS matched
+  FROM listen_events e WHERE page = 'NextSong' AND ts IS NOT NULL
+) GROUP BY play_date
+"""

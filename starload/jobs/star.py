@@ -58,3 +58,39 @@ def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
     return identity.assign_identity(tuples, "songplay_id", start=1000).select(
         "songplay_id", *star.PLAY_TUPLE
     )
+
+
+# Reference SQL (DuckDB) over the input tables, as views named after them -----
+
+BUILD_USERS_SQL = """
+SELECT DISTINCT user_id, first_name, last_name, gender, level FROM listen_events WHERE user_id IS NOT NULL
+"""
+
+BUILD_SONGS_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, CAST(trunc(duration) AS DECIMAL(18,0)) AS duration
+FROM song_catalogue WHERE song_id IS NOT NULL
+"""
+
+BUILD_ARTISTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       CAST(trunc(artist_latitude) AS DECIMAL(18,0)) AS lattitude,
+       CAST(trunc(artist_longitude) AS DECIMAL(18,0)) AS longitude
+FROM song_catalogue WHERE artist_id IS NOT NULL
+"""
+
+# One row per distinct event second; DuckDB counts weekdays from Sunday 0.
+BUILD_TIMES_SQL = """
+WITH s AS (
+  SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM listen_events WHERE ts IS NOT NULL
+)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday
+FROM s
+"""
+
+MATCH_SONGS_SQL = """
+SELECT e.ts, e.user_id, e.session_id, e.item_in_session, e.song, e.artist, s.song_id, s.artist_id
+FROM listen_events e LEFT JOIN song_catalogue s ON e.song = s.title AND e.artist = s.artist_name
+WHERE e.page = 'NextSong'
+"""

@@ -93,7 +93,12 @@ def listening_time_by_user(events: DataFrame) -> DataFrame:
         _distinct_events(events)
         .where((F.col("page") == PLAY_PAGE) & F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("plays"), F.sum(F.col("length").cast("double")).alias("seconds"))
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            # Summed as exact decimals, so the total does not depend on the order
+            # in which partitions combine.
+            F.sum(F.col("length").cast("decimal(38,10)")).cast("double").alias("seconds"),
+        )
     )
 
 

@@ -144,14 +144,27 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -
     its sorted, bucketed files let the scan skip to; a second run adds nothing.
     """
     tuples = songplay_tuples(events, songs)
-    low, high = tuples.agg(F.min("start_time"), F.max("start_time")).first()
-    if low is None:
+    bounds = time_range(tuples, "start_time")
+    if bounds is None:
         return
-    stored = warehouse.table("songplays").where(F.col("start_time").between(low, high)).select(*PLAY_TUPLE)
+    stored = warehouse.table("songplays").where(F.col("start_time").between(*bounds)).select(*PLAY_TUPLE)
     cond = [tuples[c].eqNullSafe(stored[c]) for c in PLAY_TUPLE]
     append_songplays(warehouse, tuples.join(stored, cond, "left_anti"))
 
 
+def time_range(df: DataFrame, column: str):
+    """Smallest and largest value of a ``timestamp_ntz`` column as literals, or None when empty.
+
+    The bounds travel as text: a Python datetime would come back as a
+    zone-adjusted timestamp and shift the range by the session's offset.
+    """
+    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    low, high = df.agg(F.date_format(F.min(column), fmt), F.date_format(F.max(column), fmt)).first()
+    if low is None:
+        return None
+    return F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")
+
+
 def run_etl(warehouse: Warehouse, lines: DataFrame, keys: list[str], documents: DataFrame) -> DataFrame:
     """Stage both deliveries, fill the star, and return ``table_name, n`` for all seven tables."""
     stage(warehouse, lines, keys, documents)
