@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a timestamp without zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,12 +26,12 @@ def epoch_seconds(ms: Column | str) -> Column:
 
 def start_time(ms: Column | str) -> Column:
     """The epoch plus ``ms div 1000`` seconds, as a timestamp without zone."""
-    return F.timestamp_add("SECOND", epoch_seconds(ms), EPOCH)
+    return F.timestamp_add("SECOND", epoch_seconds(ms), epoch())
 
 
 def event_time(ms: Column | str) -> Column:
     """The epoch plus ``ms`` milliseconds, exact to the millisecond, without zone."""
-    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), epoch())
 
 
 def utc_date(ms: Column | str) -> Column:

@@ -138,7 +138,9 @@ def approx_length_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFra
 
 # Level history -------------------------------------------------------------
 
-_LEVEL_RANK = F.when(F.col("level") == "free", 0).when(F.col("level") == "paid", 1).otherwise(2)
+def _level_rank():
+    # Order of levels on equal ts: free before paid, then any other text.
+    return F.when(F.col("level") == "free", 0).when(F.col("level") == "paid", 1).otherwise(2)
 
 
 def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
@@ -166,7 +168,7 @@ def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
         rows.join(per_bucket.where(F.col("levels") > 1), ["user_id", "bucket"], "left_semi")
         .select("user_id", "bucket", "level", "ts").distinct()
     )
-    compact = pure.unionByName(mixed).withColumn("rank", _LEVEL_RANK)
+    compact = pure.unionByName(mixed).withColumn("rank", _level_rank())
     by_user = Window.partitionBy("user_id").orderBy("ts", "rank", "level")
     starts = (
         compact.withColumn("prev", F.lag("level").over(by_user))
@@ -181,7 +183,7 @@ def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
 
 def upgrades_by_day(periods: DataFrame) -> DataFrame:
     """Per UTC date: level changes to paid from free, and to free from paid."""
-    by_user = Window.partitionBy("user_id").orderBy("valid_from", _LEVEL_RANK, "level")
+    by_user = Window.partitionBy("user_id").orderBy("valid_from", _level_rank(), "level")
     changes = periods.withColumn("prev", F.lag("level").over(by_user)).where(F.col("prev").isNotNull())
     return changes.groupBy(utc_date("valid_from").alias("change_date")).agg(
         F.count_if((F.col("prev") == "free") & (F.col("level") == "paid")).alias("upgrades"),
