@@ -26,7 +26,7 @@ def read_log_files(spark: SparkSession, path: str, numbered: bool = False) -> Da
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("raw"),
         )
-    whole = reader.option("wholetext", "true").text(path)
+    whole = reader.text(path, wholetext=True)
     lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n|\r")
     return whole.select(
         F.col("_metadata.file_path").alias("file"), F.posexplode(lines).alias("pos", "raw")
@@ -37,7 +37,6 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole text of every file under ``path``: ``file, body``."""
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
     )
