@@ -66,17 +66,17 @@ def scan_song_documents(spark: SparkSession, folder: str) -> DataFrame:
 def load_json_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 event columns of each log record as text, through the path list."""
     lines, keys, _ = _raw(spark, folder)
-    return extract.load_json_paths(records.scan_log_records(lines), keys)
+    return extract.load_json_paths(records.spread(records.scan_log_records(lines)), keys)
 
 
 def load_json_auto(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 catalogue columns of each song object as text, by key name."""
-    return extract.load_json_auto(records.scan_song_documents(read_input(spark, folder, "song_docs")))
+    return extract.load_json_auto(records.spread(records.scan_song_documents(read_input(spark, folder, "song_docs"))))
 
 
 def late_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file: records, records dated before the file's day, and the largest delay in days."""
-    recs = records.scan_log_records(read_input(spark, folder, "log_lines"))
+    recs = records.spread(records.scan_log_records(read_input(spark, folder, "log_lines")))
     ts_text = extract.member_text(F.try_parse_json(F.col("raw")), F.col("raw"), "ts")
     dated = recs.select(
         "file",

@@ -19,7 +19,7 @@ from starload.plans.tables import Warehouse, append_rows
 from starload.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starload.sources.convert import check_records, fail_on_issues, rejected_rows
 from starload.sources.extract import extract_members
-from starload.sources.records import scan_log_records, scan_song_documents
+from starload.sources.records import scan_log_records, scan_song_documents, spread
 
 
 class LoadRejected(RuntimeError):
@@ -27,12 +27,12 @@ class LoadRejected(RuntimeError):
 
 
 def _event_text(lines: DataFrame, keys: list[str]) -> DataFrame:
-    records = scan_log_records(lines)
+    records = spread(scan_log_records(lines))
     return extract_members(records, keys, STAGING_EVENTS.names, ["file", "line_no", "raw"])
 
 
 def _song_text(documents: DataFrame) -> DataFrame:
-    records = scan_song_documents(documents)
+    records = spread(scan_song_documents(documents))
     return extract_members(records, STAGING_SONGS.names, STAGING_SONGS.names, ["file", "raw"])
 
 

@@ -35,6 +35,19 @@ OBJECT_PATTERN = _object_pattern(4)
 _PIECE_PATTERN = "(?:" + OBJECT_PATTERN + r"|\S[\s\S]*+)"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when the input has fewer partitions.
+
+    Parsing is CPU-bound, and an unsplittable input (one Parquet row group,
+    one large text file) would otherwise parse in a single task. Inputs that
+    already have enough partitions are left as they are, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def scan_log_records(lines: DataFrame) -> DataFrame:
     """One row per event record: ``file, line_no, raw``.
 
