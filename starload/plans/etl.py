@@ -28,12 +28,12 @@ class LoadRejected(RuntimeError):
 
 def _event_text(lines: DataFrame, keys: list[str]) -> DataFrame:
     records = spread(scan_log_records(lines))
-    return extract_members(records, keys, STAGING_EVENTS.names, ["file", "line_no", "raw"])
+    return extract_members(records, keys, STAGING_EVENTS.names, ["file", "line_no", "raw"], with_check=True)
 
 
 def _song_text(documents: DataFrame) -> DataFrame:
     records = spread(scan_song_documents(documents))
-    return extract_members(records, STAGING_SONGS.names, STAGING_SONGS.names, ["file", "raw"])
+    return extract_members(records, STAGING_SONGS.names, STAGING_SONGS.names, ["file", "raw"], with_check=True)
 
 
 def checked_events(lines: DataFrame, keys: list[str], epoch_millis: bool = False) -> DataFrame:

@@ -57,8 +57,9 @@ def check_records(
     successive projections, and the issue list only refers to those columns.
     """
     kept = [c for c in keep if c != "raw"]
+    ok = F.col("_ok") if "_ok" in text.columns else is_single_object("raw")
     staged = text.select(
-        *kept, "raw", is_single_object("raw").alias("_ok"),
+        *kept, "raw", ok.alias("_ok"),
         *[F.col(c).alias(f"_t_{c}") for c in spec.names],
     )
     typed = staged.select(
@@ -122,7 +123,7 @@ def rejected_rows(
     table has, and the only filter sits above the generator.
     """
     line_no = F.col("line_no") if "line_no" in keep else F.lit(None)
-    ok = is_single_object("raw")
+    ok = F.col("_ok") if "_ok" in text.columns else is_single_object("raw")
     cells = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
