@@ -158,14 +158,15 @@ def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     ).select("user_id", "ts", "level").withColumn(
         "bucket", F.call_function("div", F.col("ts"), F.lit(bucket_ms))
     )
-    per_bucket = rows.groupBy("user_id", "bucket").agg(F.countDistinct("level").alias("levels"))
-    pure = (
-        rows.join(per_bucket.where(F.col("levels") == 1), ["user_id", "bucket"], "left_semi")
-        .groupBy("user_id", "bucket", "level")
-        .agg(F.min("ts").alias("ts"))
-    )
+    # One row per (listener, hour, level); everything below reads this small table
+    # except the rare hours that mix levels, which go back to their rows.
+    per_level = rows.groupBy("user_id", "bucket", "level").agg(F.min("ts").alias("ts"))
+    hour = Window.partitionBy("user_id", "bucket")
+    counted = per_level.withColumn("levels", F.count(F.lit(1)).over(hour))
+    pure = counted.where(F.col("levels") == 1).select("user_id", "bucket", "level", "ts")
+    mixed_hours = counted.where(F.col("levels") > 1).select("user_id", "bucket").distinct()
     mixed = (
-        rows.join(per_bucket.where(F.col("levels") > 1), ["user_id", "bucket"], "left_semi")
+        rows.join(mixed_hours, ["user_id", "bucket"], "left_semi")
         .select("user_id", "bucket", "level", "ts").distinct()
     )
     compact = pure.unionByName(mixed).withColumn("rank", _level_rank())
