@@ -494,3 +494,31 @@ UNION ALL SELECT 'times', (SELECT count(*) FROM (SELECT DISTINCT ts // 1000 FROM
 
 RUN_ETL_SQL = _STAGED + _RAW_COUNTS
 RERUN_ETL_SQL = _STAGED + f"SELECT table_name, 2 * n AS n FROM ({_RAW_COUNTS})"
+
+_WIDTH_SOURCES = {
+    "staging_events": "listen_events",
+    "staging_songs": "song_catalogue",
+    "songplays": f"({_TUPLES})",
+    "users": f"({_USERS})",
+    "songs": "(SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue"
+             " WHERE song_id IS NOT NULL)",
+    "artists": "(SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,"
+               " trunc(artist_latitude), trunc(artist_longitude) FROM song_catalogue WHERE artist_id IS NOT NULL)",
+}
+
+
+def _widths_sql() -> str:
+    parts = []
+    for spec in ALL_TABLES:
+        for column in spec.string_columns:
+            width = spec.width(column)
+            parts.append(
+                f"SELECT '{spec.name}' AS table_name, '{column}' AS column_name, {width} AS max_bytes,"
+                f" count(*) FILTER (WHERE strlen({column}) > {width}) AS violations"
+                f" FROM {_WIDTH_SOURCES[spec.name]}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+# Values longer in UTF-8 bytes than their column allows, per string column of the seven tables.
+ENFORCE_WIDTHS_SQL = _widths_sql()

@@ -26,6 +26,7 @@ CASES = {
     "row_counts": (loading.row_counts, loading.ROW_COUNTS_SQL),
     "load_summary": (loading.load_summary, loading.LOAD_SUMMARY_SQL),
     "enforce_not_null": (loading.enforce_not_null, loading.ENFORCE_NOT_NULL_SQL),
+    "enforce_widths": (loading.enforce_widths, loading.ENFORCE_WIDTHS_SQL),
     "audit_primary_keys": (loading.audit_primary_keys, loading.AUDIT_PRIMARY_KEYS_SQL),
     "audit_foreign_keys": (loading.audit_foreign_keys, loading.AUDIT_FOREIGN_KEYS_SQL),
     "page_counts": (reports.page_counts, reports.PAGE_COUNTS_SQL),
