@@ -77,8 +77,8 @@ def load_json_auto(spark: SparkSession, folder: str) -> DataFrame:
 def late_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file: records, records dated before the file's day, and the largest delay in days."""
     recs = records.spread(records.scan_log_records(read_input(spark, folder, "log_lines")))
-    parsed = recs.select("file", "raw", F.try_parse_json("raw").alias("_v"))
-    ts_text = extract.member_text(F.col("_v"), F.col("raw"), "ts")
+    parsed = recs.select("file", "raw", F.from_json("raw", extract.text_schema(["ts"])).alias("_j"))
+    ts_text = extract.member_text(F.col("_j"), F.col("raw"), "ts")
     dated = parsed.select(
         "file",
         F.to_date(F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})", 1)).alias("file_date"),

@@ -73,17 +73,12 @@ def scan_song_documents(documents: DataFrame) -> DataFrame:
     return documents.select("file", F.explode(pieces).alias("raw"))
 
 
-def is_single_object(raw: str = "raw", parsed=None):
+def is_single_object(raw: str = "raw"):
     """True when the text is exactly one JSON object and nothing else.
 
-    ``parsed`` is the text's variant when the caller already has it. The
-    variant parser stops after the first value, so the array-length check is
-    what rejects a second object glued to the first.
+    The text is read as the only element of an array, so a second object glued
+    to the first, or any other trailing text, makes it invalid.
     """
     text = F.col(raw)
-    parsed = F.try_parse_json(text) if parsed is None else parsed
-    return (
-        F.startswith(text, F.lit("{"))
-        & parsed.isNotNull()
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    )
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.startswith(text, F.lit("{")) & one, F.lit(False))
