@@ -149,6 +149,11 @@ def match_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.match_rate_by_day(_events(spark, folder), _songs(spark, folder))
 
 
+def catalogue_match_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed plays that match the catalogue when case, trailing blanks and Unicode form are ignored."""
+    return reports.catalogue_match_variants(_events(spark, folder), _songs(spark, folder))
+
+
 def songplay_details(spark: SparkSession, folder: str) -> DataFrame:
     """Each play joined to its user, song, artist and time rows."""
     events, songs = _events(spark, folder), _songs(spark, folder)

@@ -112,3 +112,33 @@ def test_approximate_reports_stay_within_their_bounds(spark, sf001):
     assert all(c >= 0.005 * total for s, c in counts.items() if s in hitters)
     assert all(s in hitters for s, c in counts.items() if c >= 0.01 * total)
     assert all(abs(hitters[s] - counts[s]) <= 0.005 * total for s in hitters)
+
+
+def test_match_variants_against_python_folding(spark):
+    import unicodedata
+
+    def fold(x):
+        return unicodedata.normalize("NFC", x).rstrip(" ").casefold()
+
+    decomposed = unicodedata.normalize("NFD", "Café")
+    # Invented titles and artists: exact hits, case, blank and form variants, and true gaps.
+    catalogue = [("Café", "Ann", "S1"), ("Blue", "Bo", "S2"), ("Blue", "Bo", "S3"), ("Red", "Cy", "S4")]
+    plays = [("Café", "Ann"), ("café", "ANN"), (decomposed, "Ann"), ("Café ", "Ann"), ("Cafe", "Ann"),
+             ("BLUE", "Bo"), ("BLUE", "Bo"), ("Red", "Cy"), ("Green", "Cy"), (None, "Bo")]
+    songs = spark.createDataFrame(
+        [(t, a, i) for t, a, i in catalogue], "title string, artist_name string, song_id string"
+    )
+    events = spark.createDataFrame(
+        [(s, a, "NextSong", 1541000000000 + n) for n, (s, a) in enumerate(plays)],
+        "song string, artist string, page string, ts bigint",
+    )
+    got = sorted(tuple(r) for r in reports.catalogue_match_variants(events, songs).collect())
+    exact = {(t, a) for t, a, _ in catalogue}
+    counts = collections.Counter(p for p in plays if p not in exact and p[0] is not None)
+    want = sorted(
+        (s, a, n, t, ca, i)
+        for (s, a), n in counts.items()
+        for t, ca, i in catalogue
+        if fold(s) == fold(t) and fold(a) == fold(ca)
+    )
+    assert got == want
