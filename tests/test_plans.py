@@ -50,3 +50,26 @@ def test_colocated_join_moves_no_rows(spark, sf001):
 def test_ids_join_a_bounded_offsets_table(spark, sf001):
     text = plan(star.assign_identity(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+def test_replicated_dimension_is_stored_in_key_order(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from starload.operators.star import build_users
+    from starload.plans.tables import Warehouse, write_replicated
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        wh = Warehouse(spark)
+        out = write_replicated(build_users(spark.read.parquet(f"{sf001}/listen_events.parquet")), wh, "u", "user_id")
+    finally:
+        spark.conf.set(key, before)
+    ids = [r.user_id for r in out.collect()]
+    assert ids == sorted(ids)
+    files = spark.table(wh.name("u")).groupBy(F.input_file_name().alias("f")).agg(
+        F.min("user_id").alias("lo"), F.max("user_id").alias("hi")
+    ).orderBy("lo").collect()
+    assert len(files) > 1
+    assert all(a.hi <= b.lo for a, b in zip(files, files[1:]))
