@@ -224,6 +224,8 @@ def merge_songplays(spark: SparkSession, folder: str) -> DataFrame:
     wh.reset()
     etl.append_songplays(wh, star.songplay_tuples(events.where(F.col("ts") < MERGE_CUTOFF_MS), songs))
     etl.merge_songplays(wh, events, songs)
+    # Merging the same delivery again must add nothing.
+    etl.merge_songplays(wh, events, songs)
     return wh.table("songplays")
 
 

@@ -153,3 +153,15 @@ def test_build_fails_on_null_required_value(spark):
     )
     with pytest.raises(Exception, match="users.first_name"):
         star.build_users(events).collect()
+
+
+def test_merge_adds_only_missing_tuples(spark, sf001):
+    from starload.jobs import loading, star as star_jobs
+
+    merged = loading.merge_songplays(spark, sf001)
+    cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+    built = star_jobs.build_songplays(spark, sf001).select(*cols)
+    assert merged.select(*cols).exceptAll(built).count() == 0
+    assert built.exceptAll(merged.select(*cols)).count() == 0
+    ids = [r.songplay_id for r in merged.select("songplay_id").collect()]
+    assert sorted(ids) == list(range(len(ids)))
