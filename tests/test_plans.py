@@ -73,3 +73,43 @@ def test_replicated_dimension_is_stored_in_key_order(spark, sf001):
     ).orderBy("lo").collect()
     assert len(files) > 1
     assert all(a.hi <= b.lo for a, b in zip(files, files[1:]))
+
+
+def test_hot_song_partition_is_split(spark):
+    """One (song, artist) holding half of all plays: the join splits its partition at run time."""
+    from pyspark.sql import functions as F
+
+    from starload.operators import star as ops
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ids = F.col("id")
+        plays = spark.range(200_000).select(
+            F.when(ids % 2 == 0, F.lit("Hot")).otherwise(F.concat(F.lit("s"), (ids % 5000).cast("string"))).alias("song"),
+            F.lit("Ann").alias("artist"), F.lit("NextSong").alias("page"),
+            (F.lit(1541000000000) + ids * 1000).alias("ts"), (ids % 97).cast("int").alias("user_id"),
+            F.lit("free").alias("level"), F.lit(1).alias("session_id"), F.lit("X").alias("location"),
+            F.lit("UA").alias("user_agent"),
+        )
+        songs = spark.range(5000).select(
+            F.concat(F.lit("s"), ids.cast("string")).alias("title"), F.lit("Ann").alias("artist_name"),
+            F.concat(F.lit("SO"), ids.cast("string")).alias("song_id"), F.lit("AR1").alias("artist_id"),
+        ).unionByName(spark.createDataFrame(
+            [("Hot", "Ann", "SOHOT", "AR1")], "title string, artist_name string, song_id string, artist_id string"
+        ))
+        counted = ops.match_songs(ops.filter_plays(plays), songs).groupBy().count()
+        assert counted.collect()[0][0] == 200_000
+        text = plan(counted)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in text
