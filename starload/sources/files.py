@@ -8,9 +8,33 @@ Neither infers a schema.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_DEFAULT = "10000"
+
+
+@contextmanager
+def _batched_listing(spark: SparkSession):
+    """List folders in batches sized to the cluster while a reader is created.
+
+    Many small folders (one per catalogue file, in the worst layout) are listed
+    by a Spark job; with the default of up to 10,000 listing tasks each task
+    lists about one folder and task overhead dominates. Two tasks per slot keep
+    every slot busy with a batch of folders. A value the session sets is kept.
+    """
+    conf = spark.conf
+    before = conf.get(_LISTING)
+    if before == _LISTING_DEFAULT:
+        conf.set(_LISTING, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        conf.set(_LISTING, before)
+
 
 def read_log_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Lines of every file under ``path``: ``file, line_no, raw``.
@@ -21,12 +45,15 @@ def read_log_files(spark: SparkSession, path: str, numbered: bool = False) -> Da
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if not numbered:
-        return reader.text(path).select(
+        with _batched_listing(spark):
+            lines = reader.text(path)
+        return lines.select(
             F.col("_metadata.file_path").alias("file"),
             F.lit(None).cast("int").alias("line_no"),
             F.col("value").alias("raw"),
         )
-    whole = reader.text(path, wholetext=True)
+    with _batched_listing(spark):
+        whole = reader.text(path, wholetext=True)
     lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n|\r")
     return whole.select(
         F.col("_metadata.file_path").alias("file"), F.posexplode(lines).alias("pos", "raw")
@@ -35,8 +62,6 @@ def read_log_files(spark: SparkSession, path: str, numbered: bool = False) -> Da
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """Whole text of every file under ``path``: ``file, body``."""
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
-    )
+    with _batched_listing(spark):
+        whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return whole.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
