@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when it measures under the threshold)
 # and splits skewed shuffle partitions; none of them is required for results.
+# Streaming deduplication keeps every distinct event in state; RocksDB holds
+# it on local disk instead of the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
