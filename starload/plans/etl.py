@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.constraints import row_counts
 from starload.operators.identity import assign_identity, next_id
+from starload.functions.timeparts import start_time
 from starload.operators.star import (
-    PLAY_TUPLE, build_artists, build_songs, build_times, build_users, songplay_tuples,
+    PLAY_TUPLE, build_artists, build_songs, build_times, build_users, filter_plays, songplay_tuples,
 )
 from starload.plans.tables import Warehouse, append_rows
 from starload.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
@@ -144,7 +145,8 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -
     its sorted, bucketed files let the scan skip to; a second run adds nothing.
     """
     tuples = songplay_tuples(events, songs)
-    bounds = time_range(tuples, "start_time")
+    # start_time rises with ts, so the bounds come from the plays alone, without the join.
+    bounds = time_range(filter_plays(events).select(start_time("ts").alias("start_time")), "start_time")
     if bounds is None:
         return
     stored = warehouse.table("songplays").where(F.col("start_time").between(*bounds)).select(*PLAY_TUPLE)
