@@ -21,6 +21,7 @@ from starload.operators.identity import assign_identity
 from starload.plans import etl
 from starload.plans.tables import Warehouse, append_rows as append_to, write_colocated as colocate
 from starload.plans.tables import clear_table as truncate, copy_table as ctas, write_replicated as replicate
+from starload.plans.tables import scan_table as scan
 from starload.schemas import ALL_TABLES, STAGING_EVENTS, STAR_TABLES
 from starload.session import read_input, unique_name
 from starload.sources import extract, records
@@ -135,7 +136,7 @@ def load_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored listen_events table, read whole by name."""
-    return spark.table(_input_table(spark, folder, "listen_events"))
+    return scan(spark, _input_table(spark, folder, "listen_events"))
 
 
 def copy_table(spark: SparkSession, folder: str) -> DataFrame:

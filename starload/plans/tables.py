@@ -147,13 +147,6 @@ def clear_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def save_table(spark: SparkSession, df: DataFrame, warehouse: Warehouse, table: str) -> str:
-    """Store ``df`` as a new Parquet table of the warehouse and return its name."""
-    name = warehouse.name(table)
-    df.write.format("parquet").saveAsTable(name)
-    return name
-
-
 def write_replicated(df: DataFrame, warehouse: Warehouse, table: str, sort_key: str) -> DataFrame:
     """Store a small dimension range-partitioned and sorted on ``sort_key``.
 

@@ -19,9 +19,6 @@ from starload.sources.records import is_single_object
 
 _DECIMAL_LIMIT = 10**18
 
-ISSUE = "struct<column_name:string,reason:string>"
-
-
 def convert_text(text: Column, kind: str) -> Column:
     """Typed value of ``text`` for a column of ``kind``; null when empty or not convertible."""
     if kind == "string":
