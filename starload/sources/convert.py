@@ -19,15 +19,26 @@ from starload.sources.records import is_single_object
 
 _DECIMAL_LIMIT = 10**18
 
-def convert_text(text: Column, kind: str) -> Column:
-    """Typed value of ``text`` for a column of ``kind``; null when empty or not convertible."""
+DECIMAL_MODES = ("truncate", "round")
+
+
+def convert_text(text: Column, kind: str, decimals: str = "truncate") -> Column:
+    """Typed value of ``text`` for a column of ``kind``; null when empty or not convertible.
+
+    ``decimals`` says how a fraction meets a whole-number decimal column:
+    ``truncate`` keeps the whole part (toward zero), ``round`` rounds half away
+    from zero.
+    """
+    if decimals not in DECIMAL_MODES:
+        raise ValueError(f"decimals must be one of {DECIMAL_MODES}")
     if kind == "string":
         return text
     blank = F.trim(text) == ""
     if kind in ("int", "bigint"):
         value = text.try_cast(kind)
     elif kind == "decimal":
-        whole = text.try_cast("decimal(38,18)").try_cast("bigint")
+        exact = text.try_cast("decimal(38,18)")
+        whole = exact.try_cast("bigint") if decimals == "truncate" else F.round(exact, 0).try_cast("bigint")
         value = F.when(F.abs(whole) < F.lit(_DECIMAL_LIMIT), whole.cast("decimal(18,0)"))
     elif kind == "epoch_millis":
         value = event_time(text.try_cast("bigint"))
@@ -36,6 +47,14 @@ def convert_text(text: Column, kind: str) -> Column:
     return F.when(~blank, value)
 
 
+def coerce_types(text: DataFrame, spec: TableSpec, decimals: str = "truncate") -> DataFrame:
+    """The table's columns converted from text to their declared types.
+
+    Values that do not convert become null; :func:`check_records` reports them.
+    """
+    return text.select(*[convert_text(F.col(c), k, decimals).alias(c) for c, k in spec.columns])
+
+
 def _issue(column: str, reason: str, failed: Column) -> Column:
     return F.when(failed, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason")))
 

@@ -88,3 +88,17 @@ def test_files_are_read_through_nested_folders(spark):
     docs = files.read_document_files(spark, os.path.join(root, "song_data"))
     objects = records.scan_song_documents(docs)
     assert sorted(json.loads(r.raw)["song_id"] for r in objects.collect()) == ["S1", "S2"]
+
+
+def test_decimal_modes(spark):
+    from starload.schemas import STAGING_SONGS
+    from starload.sources.convert import coerce_types
+
+    text = spark.createDataFrame(
+        [(None, None, "152.9", "-90.9", None, None, None, None, "152.5", "2001")],
+        ", ".join(f"{c} string" for c in STAGING_SONGS.names),
+    )
+    cut = coerce_types(text, STAGING_SONGS).first()
+    rounded = coerce_types(text, STAGING_SONGS, decimals="round").first()
+    assert (int(cut.artist_latitude), int(cut.artist_longitude), int(cut.duration), cut.year) == (152, -90, 152, 2001)
+    assert (int(rounded.artist_latitude), int(rounded.artist_longitude), int(rounded.duration)) == (153, -91, 153)
