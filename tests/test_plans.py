@@ -113,3 +113,14 @@ def test_hot_song_partition_is_split(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in text
+
+
+def test_fact_duplicates_are_combined_before_the_shuffle(spark, sf001):
+    from starload.operators.star import songplay_tuples
+
+    events, songs = star.inputs(spark, sf001)
+    lines = plan(songplay_tuples(events, songs)).splitlines()
+    aggregates = [i for i, line in enumerate(lines) if "HashAggregate" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    # In the tree, a partial aggregate sits below (after, in the listing) the shuffle on the tuple.
+    assert len(aggregates) >= 2 and any(a > e for a in aggregates for e in exchanges)
