@@ -119,8 +119,8 @@ def test_fact_duplicates_are_combined_before_the_shuffle(spark, sf001):
     from starload.operators.star import songplay_tuples
 
     events, songs = star.inputs(spark, sf001)
-    lines = plan(songplay_tuples(events, songs)).splitlines()
-    aggregates = [i for i, line in enumerate(lines) if "HashAggregate" in line]
-    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
-    # In the tree, a partial aggregate sits below (after, in the listing) the shuffle on the tuple.
-    assert len(aggregates) >= 2 and any(a > e for a in aggregates for e in exchanges)
+    tree = plan(songplay_tuples(events, songs)).split("\n\n")[0].splitlines()
+    nodes = [line.split("- ")[-1].split(" (")[0].strip() for line in tree]
+    # The tree lists the final aggregate, the shuffle, then the partial aggregate beneath it.
+    first = nodes.index("Exchange")
+    assert nodes[first - 1] == "HashAggregate" and nodes[first + 1] == "HashAggregate"
