@@ -175,3 +175,22 @@ def write_colocated(
         (df.repartition(n, key).write.format("parquet").bucketBy(n, key).sortBy(key).saveAsTable(name))
         names[table] = name
     return names
+
+
+def create_tables(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
+    """Create the seven tables of ``database`` if absent, referenced tables first."""
+    warehouse = Warehouse(spark, database=database, location=location)
+    warehouse.create_tables()
+    return warehouse
+
+
+def drop_tables(spark: SparkSession, database: str) -> None:
+    """Drop the seven tables of ``database`` if present."""
+    Warehouse(spark, database=database).drop_tables()
+
+
+def reset_schema(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
+    """Drop and recreate the seven tables of ``database``, leaving them empty."""
+    warehouse = Warehouse(spark, database=database, location=location)
+    warehouse.reset()
+    return warehouse

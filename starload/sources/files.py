@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.sources.records import scan_log_records, scan_song_documents
+
 _LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_DEFAULT = "10000"
 
@@ -65,3 +67,16 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     with _batched_listing(spark):
         whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     return whole.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+
+
+def scan_records(spark: SparkSession, path: str, framing: str = "lines") -> DataFrame:
+    """Every JSON record under ``path``: ``file, raw``.
+
+    ``lines`` reads one record per line (splittable); ``documents`` reads whole
+    files and keeps every top-level object, however many lines it spans.
+    """
+    if framing == "lines":
+        return scan_log_records(read_log_files(spark, path)).select("file", "raw")
+    if framing == "documents":
+        return scan_song_documents(read_document_files(spark, path))
+    raise ValueError("framing is 'lines' or 'documents'")

@@ -165,3 +165,16 @@ def test_merge_adds_only_missing_tuples(spark, sf001):
     assert built.exceptAll(merged.select(*cols)).count() == 0
     ids = [r.songplay_id for r in merged.select("songplay_id").collect()]
     assert sorted(ids) == list(range(len(ids)))
+
+
+def test_reset_schema_by_database_name(spark):
+    from starload.plans import tables
+    from starload.session import unique_name
+
+    name = unique_name("reset")
+    wh = tables.create_tables(spark, name)
+    append_rows(_users(spark, [(1, "F", "L", "F", "free")]), wh, "users")
+    again = tables.reset_schema(spark, name)
+    assert again.table("users").count() == 0
+    tables.drop_tables(spark, name)
+    assert not spark.catalog.tableExists(f"{name}.users")

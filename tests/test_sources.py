@@ -102,3 +102,19 @@ def test_decimal_modes(spark):
     rounded = coerce_types(text, STAGING_SONGS, decimals="round").first()
     assert (int(cut.artist_latitude), int(cut.artist_longitude), int(cut.duration), cut.year) == (152, -90, 152, 2001)
     assert (int(rounded.artist_latitude), int(rounded.artist_longitude), int(rounded.duration)) == (153, -91, 153)
+
+
+def test_scan_records_in_both_framings(spark):
+    root = tempfile.mkdtemp(prefix="starload-scan-")
+    logs = os.path.join(root, "log_data", "2018", "11")
+    docs = os.path.join(root, "song_data", "A", "B", "C")
+    os.makedirs(logs)
+    os.makedirs(docs)
+    with open(os.path.join(logs, "2018-11-05-events.json"), "w") as fh:
+        fh.write('{"a":1}\n\n{"a":2}\n')
+    with open(os.path.join(docs, "TRABC2.json"), "w") as fh:
+        fh.write('{\n "a": 1\n}\n{\n "a": 2\n}\n')
+    lines = files.scan_records(spark, os.path.join(root, "log_data"), "lines")
+    objects = files.scan_records(spark, os.path.join(root, "song_data"), "documents")
+    assert sorted(r.raw for r in lines.collect()) == ['{"a":1}', '{"a":2}']
+    assert sorted(json.loads(r.raw)["a"] for r in objects.collect()) == [1, 2]
