@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starload.llm import mixing, simhash
-from starload.session import read_input
+from starload.llm import mixing, packing, simhash, token_files, vector_join
+from starload.session import read_input, scratch_root, unique_name
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +19,33 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: 3-word shingles, fingerprints at most 2 bits apart."""
     return simhash.near_duplicates(read_input(spark, folder, "documents"), shingle=3, max_distance=2)
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate vectors within each label, at a cosine of 0.93 or more."""
+    return vector_join.near_vectors(read_input(spark, folder, "embeddings"), threshold=0.93)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back, and index each document's tokens.
+
+    ``doc_id, start, n_tokens, ids_crc32``: where a document's ids begin among
+    all ids in document order, how many they are, and their checksum.
+    """
+    path = f"{scratch_root(spark).rstrip('/')}/{unique_name('token_files')}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_input(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens, packed into sequences of at most 4,096.
+
+    One row per piece of a document, with its place in the document and in its
+    sequence and a checksum of its ids.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read_input(spark, folder, "documents"), tokenizer, end_id=1, capacity=4096)
+    return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), capacity=4096)
