@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import mixing, packing, simhash, token_files, vector_join
+from starload.llm import language_id, mixing, packing, quality, simhash, token_files, vector_join
 from starload.session import read_input, scratch_root, unique_name
 
 
@@ -49,3 +49,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(read_input(spark, folder, "documents"), tokenizer, end_id=1, capacity=4096)
     return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), capacity=4096)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, perplexity and the verdict of the quality rules for every document."""
+    return quality.judge(read_input(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of them, ``held_out``, is never learned from."""
+    docs = read_input(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit(docs.where(~held_out))
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
