@@ -3,8 +3,8 @@
 Natural text repeats its words, and a byte-pair tokenizer that first splits text
 at white space encodes each word alone. Texts are therefore cut before every run
 of white space and each distinct piece is encoded once per worker process. The
-ids equal those of the whole text for tokenizers that never merge a character
-with white space after it, as the common byte-pair ones don't.
+ids equal those of the whole text for tokenizers that first split a text at white
+space and between letters and ASCII punctuation, as the common byte-pair ones do.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 # Characters with the Unicode property White_Space. Python's \s has more.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# Pieces remembered per worker, about 200 bytes each; beyond it, memory starts anew.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# Pieces remembered per worker, about 200 bytes each. Beyond it, the half that was
+# met first stays: frequent pieces turn up early.
 REMEMBERED = 1_000_000
 
 
@@ -37,10 +40,15 @@ class TextEncoder:
         """One byte string per text; null texts count as empty."""
         pieces = [PIECES.findall(t or "") for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*pieces).difference(self.known))
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = set().union(*pieces).difference(self.known)
+        # "word," is "word" and ",": the marks after a letter are always split from it.
+        cut = {p: (w, p[len(w):]) for p in new if (w := p.rstrip(MARKS)) != p and w[-1:].isalpha()}
+        parts = list(new.difference(cut).union(*cut.values()).difference(self.known))
+        for part, coded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = np.array(coded.ids, dtype="<u4").tobytes()
+        for piece, (word, marks) in cut.items():
+            self.known[piece] = self.known[word] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
