@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import language_id, mixing, packing, quality, simhash, token_files, vector_join
+from starload.llm import language_id, licenses, mixing, packing, quality, simhash, token_files, vector_join
 from starload.session import read_input, scratch_root, unique_name
 
 
@@ -63,3 +63,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out))
     found = language_id.predict(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, with how many notices it has."""
+    return licenses.document_licenses(read_input(spark, folder, "documents"))
