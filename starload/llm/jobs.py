@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import language_id, licenses, mixing, packing, quality, simhash, token_files, vector_join
+from starload.llm import (
+    language_id, licenses, mixing, packing, quality, simhash, surrogates, token_files, vector_join,
+)
 from starload.session import read_input, scratch_root, unique_name
 
 
@@ -68,3 +70,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names, with how many notices it has."""
     return licenses.document_licenses(read_input(spark, folder, "documents"))
+
+
+def replaced_personal_data(spark: SparkSession, folder: str, secret: bytes = b"change this key") -> DataFrame:
+    """All documents with personal data replaced by surrogates, under a ``secret`` of your own."""
+    return surrogates.replace_personal_data(read_input(spark, folder, "documents"), secret)
