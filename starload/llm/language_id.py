@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.frames import narrow
 
-SAMPLE = 8_000
+SAMPLE = 4_000
 CENTROIDS = 4
 SIZE = 4096
 # Share of the fitted texts whose distance to their centroid still counts as near.
@@ -37,8 +37,8 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def gram_counts(text: str) -> np.ndarray:
-    """Counts of the text's letter n-grams by hashed place; anything but letters counts as a blank."""
+def gram_weights(text: str) -> np.ndarray:
+    """log(1 + count) of the text's letter n-grams by hashed place; anything but letters counts as a blank."""
     total = np.zeros(SIZE, dtype=np.int64)
     for start in range(0, len(text), SLICE):
         points = np.frombuffer(text[start : start + SLICE].encode("utf-32-le", "surrogatepass"), dtype="<u4")
@@ -48,7 +48,7 @@ def gram_counts(text: str) -> np.ndarray:
             if length > 1:
                 key = (key[:-1] ^ (key[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + points[length - 1 :]
             total += np.bincount((key * np.uint32(0xC2B2AE3D)) >> np.uint32(20), minlength=SIZE)
-    return total
+    return np.log1p(total, dtype=np.float32)
 
 
 @dataclass
@@ -61,13 +61,13 @@ class LanguageModel:
     owners: np.ndarray
     reject_beyond: float
 
-    def vectors(self, counts: np.ndarray) -> np.ndarray:
-        raw = np.log1p(counts) * self.weights
+    def vectors(self, grams: np.ndarray) -> np.ndarray:
+        raw = grams * self.weights
         return raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-12)
 
-    def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per row of counts, the index of the nearest language and the cosine of its centroid."""
-        cosines = self.vectors(counts) @ self.centroids.T
+    def nearest(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the index of the nearest language and the cosine of its centroid."""
+        cosines = self.vectors(grams) @ self.centroids.T
         best = cosines.argmax(axis=1)
         return self.owners[best], np.clip(cosines[np.arange(len(best)), best], 0.0, 1.0)
 
@@ -93,25 +93,26 @@ def fit(docs: DataFrame) -> LanguageModel | None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, gram_counts(text).astype("<i4").tobytes())
+            found = [(lang, gram_weights(text).tobytes())
                      for lang, text in zip(batch.column(1).to_pylist(), batch.column(0).to_pylist()) if has_letter(text)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], k) for i, k in enumerate((pa.string(), pa.binary()))], ["lang", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], k) for i, k in enumerate((pa.string(), pa.binary()))], ["lang", "grams"])
 
-    rows = sample.select(F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(count, "lang string, counts binary").toArrow()
+    rows = sample.select(F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(count, "lang string, grams binary").toArrow()
     if not len(rows):
         return None
     names = np.array(rows.column("lang").to_pylist(), dtype=object)
-    counts = np.stack([np.frombuffer(c, "<i4") for c in rows.column("counts").to_pylist()])
-    order = np.lexsort((counts.sum(axis=1), names.astype(str)))  # whatever order the rows came in
-    names, counts = names[order], counts[order]
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.05
+    grams = np.concatenate([np.frombuffer(g.as_py(), np.float32) for g in rows.column("grams")]).reshape(len(names), SIZE)
+    del rows
+    order = np.lexsort((grams.sum(axis=1), names.astype(str)))  # whatever order the rows came in
+    names, grams = names[order], grams[order]
+    weights = (np.log((1 + len(grams)) / (1 + (grams > 0).sum(axis=0))) + 0.05).astype(np.float32)
     languages = sorted(set(names))
-    model = LanguageModel(languages, weights, np.empty((0, SIZE)), np.empty(0, np.int64), 1.0)
-    vectors = model.vectors(counts)
+    model = LanguageModel(languages, weights, np.empty((0, SIZE), np.float32), np.empty(0, np.int64), 1.0)
+    vectors = model.vectors(grams)
     parts = [_cluster(vectors[names == name], CENTROIDS) for name in languages]
     model.centroids = np.concatenate(parts)
     model.owners = np.repeat(np.arange(len(languages)), [len(p) for p in parts])
-    model.reject_beyond = float(np.quantile(1 - model.nearest(counts)[1], NEAR_SHARE))
+    model.reject_beyond = float(np.quantile(1 - model.nearest(grams)[1], NEAR_SHARE))
     return model
 
 
@@ -133,11 +134,11 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 named = np.array([fitted is not None and has_letter(t) for t in texts])
                 langs, scores, far = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)), ~named
                 if named.any():
-                    best, cosines = fitted.nearest(np.stack([gram_counts(t) for t, n in zip(texts, named) if n]))
+                    best, cosines = fitted.nearest(np.stack([gram_weights(t) for t, n in zip(texts, named) if n]))
                     langs[named], scores[named] = np.array(fitted.languages, dtype=object)[best], cosines
                     far[named] = 1 - cosines > fitted.reject_beyond
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(langs, pa.string()), pa.array(scores), pa.array(far)],
+                    [part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(far)],
                     ["doc_id", "lang_pred", "score", "rejected"],
                 )
 
