@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    language_id, licenses, mixing, packing, quality, simhash, surrogates, token_files, vector_join,
+    language_id, licenses, line_dedup, mixing, packing, quality, simhash, surrogates, token_files, vector_join,
 )
 from starload.session import read_input, scratch_root, unique_name
 
@@ -75,3 +75,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def replaced_personal_data(spark: SparkSession, folder: str, secret: bytes = b"change this key") -> DataFrame:
     """All documents with personal data replaced by surrogates, under a ``secret`` of your own."""
     return surrogates.replace_personal_data(read_input(spark, folder, "documents"), secret)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents less the lines that repeat an earlier line of any document, exactly or nearly."""
+    return line_dedup.remove_repeated_lines(read_input(spark, folder, "documents"))
