@@ -55,35 +55,40 @@ def _passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), F.filter(paragraphs, lambda p: F.instr(F.trim(p), "\n") > 0))
 
 
+def _once(value: Column) -> Column:
+    """``value``, computed once per row.
+
+    A plain column would be copied into every later expression that names it, and
+    into functions over arrays, which compute it again for each element.
+    """
+    return F.explode(F.array(value))
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """``doc_id, passage, license, dice``: every passage with its most similar notice at or above ``threshold``.
 
     Of equally similar notices, the one with the last name in order is given.
-    Null texts and passages of fewer than two words match nothing.
+    A passage's pairs count as often as they occur, shared ones once. Null texts and
+    passages of fewer than two words match nothing.
     """
     templates = [(name, pairs) for name, text in notices or NOTICES if (pairs := word_pairs(text))]
     sizes = [len(pairs) for _, pairs in templates]
-    reach = (2 - threshold) / threshold  # the larger set has at most this many times the pairs of the smaller
+    reach = (2 - threshold) / threshold  # the larger passage has at most this many times the pairs of the smaller
     known = F.array(*[
         F.struct(F.lit(name).alias("license"), F.lit(len(pairs)).alias("n"), F.array(*map(F.lit, pairs)).alias("pairs"))
         for name, pairs in templates
     ])
     rows = narrow(docs, "doc_id", "text").select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
-    plain = F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " "))
-    rows = rows.select("doc_id", "passage", F.split(plain, " ").alias("words"))
-    # A passage has fewer distinct pairs than words; repeated ones make it smaller still.
-    rows = rows.where((F.size("words") > min(sizes) / reach) & (F.size("words") > 1))
-    pairs = F.array_distinct(F.zip_with(
-        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b)
-    ))
-    # Sets are at least half as large as the passage's different words are many.
-    rows = rows.where(F.size(F.array_distinct("words")) - 1 <= max(sizes) * reach)
-    rows = rows.select("doc_id", "passage", pairs.alias("pairs")).select("*", F.size("pairs").alias("n"))
+    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
+    rows = rows.where((F.size(words) - 1).between(max(1, min(sizes) / reach), max(sizes) * reach))
+    rows = rows.select("doc_id", "passage", _once(words).alias("words")).withColumn("n", F.size("words") - 1)
+    pairs = F.zip_with(F.slice("words", 1, F.col("n")), F.slice("words", 2, F.col("n")), lambda a, b: F.concat_ws(" ", a, b))
+    rows = rows.select("doc_id", "passage", "n", _once(pairs).alias("pairs"))
     near = F.filter(known, lambda t: (t["n"] <= F.col("n") * reach) & (F.col("n") <= t["n"] * reach))
     scores = F.transform(near, lambda t: F.struct(
         (2 * F.size(F.array_intersect(t["pairs"], F.col("pairs"))) / (t["n"] + F.col("n"))).alias("dice"), t["license"].alias("license")
     ))
-    best = rows.select("doc_id", "passage", F.array_max(scores).alias("best")).where(F.col("best.dice") >= threshold)
+    best = rows.select("doc_id", "passage", _once(F.array_max(scores)).alias("best")).where(F.col("best.dice") >= threshold)
     return best.select("doc_id", "passage", "best.license", "best.dice")
 
 
