@@ -73,7 +73,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     """
     templates = [(name, pairs) for name, text in notices or NOTICES if (pairs := word_pairs(text))]
     sizes = [len(pairs) for _, pairs in templates]
-    reach = (2 - threshold) / threshold  # the larger passage has at most this many times the pairs of the smaller
+    reach = (2 - threshold) / threshold + 1e-9  # the larger passage has at most this many times the pairs of the smaller
     known = F.array(*[
         F.struct(F.lit(name).alias("license"), F.lit(len(pairs)).alias("n"), F.array(*map(F.lit, pairs)).alias("pairs"))
         for name, pairs in templates
