@@ -233,7 +233,8 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
         return pd.Series([one(t, e) for t, e in zip(texts, edits)], dtype=object)
 
     rows = with_row(docs, "doc_id", "text")
-    joined = rows.join(written(edits, "text_edits"), F.col("doc_id").eqNullSafe(F.col("_of")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    # Edits grow with the texts, so both sides are always shuffled, however small.
+    joined = rows.join(edits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_of")) & (F.xxhash64("text") == F.col("_hash")), "left")
     # Only texts with an entity pass through Python.
     text = F.when(F.col("_edits").isNotNull(), edited("text", "_edits")).otherwise(F.col("text"))
     return restored(joined.select("_row", text.alias("_text")), docs.columns, text=F.col("_text"))
