@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators import identity, star
+from starload.operators import star
+from starload.plans import etl
+from starload.plans.tables import Warehouse, append_rows
+from starload.schemas import SPECS
 from starload.session import read_input
 
 
@@ -17,30 +20,41 @@ def inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, folder, "listen_events"), read_input(spark, folder, "song_catalogue")
 
 
+def _appended(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to ``table`` of a fresh database, and read the table back."""
+    wh = Warehouse(spark)
+    wh.create_table(SPECS[table])
+    append_rows(rows, wh, table)
+    return wh.table(table)
+
+
 def build_songplays(spark: SparkSession, folder: str) -> DataFrame:
-    """The song-play fact with ids 0 to n-1."""
+    """The song-play fact, appended to an empty table: ids 0 to n-1."""
     events, songs = inputs(spark, folder)
-    return star.build_songplays(events, songs)
+    wh = Warehouse(spark)
+    wh.create_table(SPECS["songplays"])
+    etl.append_songplays(wh, star.songplay_tuples(events, songs))
+    return wh.table("songplays")
 
 
 def build_users(spark: SparkSession, folder: str) -> DataFrame:
     """The user dimension: distinct listener tuples, level included."""
-    return star.build_users(read_input(spark, folder, "listen_events"))
+    return _appended(spark, "users", star.build_users(read_input(spark, folder, "listen_events")))
 
 
 def build_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The song dimension: distinct song tuples of catalogue rows with a song id."""
-    return star.build_songs(read_input(spark, folder, "song_catalogue"))
+    return _appended(spark, "songs", star.build_songs(read_input(spark, folder, "song_catalogue")))
 
 
 def build_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The artist dimension: distinct artist tuples of catalogue rows with an artist id."""
-    return star.build_artists(read_input(spark, folder, "song_catalogue"))
+    return _appended(spark, "artists", star.build_artists(read_input(spark, folder, "song_catalogue")))
 
 
 def build_times(spark: SparkSession, folder: str) -> DataFrame:
     """The time dimension: one row per distinct event second."""
-    return star.build_times(read_input(spark, folder, "listen_events"))
+    return _appended(spark, "times", star.build_times(read_input(spark, folder, "listen_events")))
 
 
 def match_songs(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +65,6 @@ def match_songs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact tuples with ids continuing after an existing maximum of 999."""
-    events, songs = inputs(spark, folder)
-    tuples = star.songplay_tuples(events, songs)
-    return identity.assign_identity(tuples, "songplay_id", start=1000).select(
-        "songplay_id", *star.PLAY_TUPLE
-    )
-
-
 # Reference SQL (DuckDB) over the input tables, as views named after them -----
 
 BUILD_USERS_SQL = """

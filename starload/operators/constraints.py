@@ -108,18 +108,25 @@ def _as_text(key, spec: TableSpec):
 def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphans per declared foreign key: ``constraint_name, orphans``.
 
-    A null reference is not an orphan. Each parent is reduced to its distinct
-    keys before the anti-join, so repeated dimension keys cannot multiply rows.
+    A null reference is not an orphan. Each child table is read once for all of its
+    constraints and counted by reference before anything is joined, so a reference
+    that many rows share is one row in the join.
     """
-    parts = []
-    for name, child, child_col, parent, parent_col in FOREIGN_KEYS:
-        refs = tables[child].select(F.col(child_col).alias("ref")).where(F.col("ref").isNotNull())
-        keys = tables[parent].select(F.col(parent_col).alias("ref")).distinct()
-        parts.append(
-            refs.join(keys, "ref", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
-            .select(F.lit(name).alias("constraint_name"), "orphans")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    pair = lambda name, column: F.struct(F.lit(name).alias("constraint_name"), F.col(column).cast("string").alias("ref"))
+    children: dict[str, list] = {}
+    for name, child, child_column, _, _ in FOREIGN_KEYS:
+        children.setdefault(child, []).append(pair(name, child_column))
+    used = reduce(DataFrame.unionByName, [
+        tables[child].select(F.explode(F.array(*pairs)).alias("r")).where("r.ref IS NOT NULL")
+        .groupBy("r.constraint_name", "r.ref").agg(F.count(F.lit(1)).alias("n"))
+        for child, pairs in children.items()
+    ])
+    keys = reduce(DataFrame.unionByName, [
+        tables[parent].select(pair(name, column).alias("k")).select("k.*") for name, _, _, parent, column in FOREIGN_KEYS
+    ]).distinct()
+    missing = used.join(keys, ["constraint_name", "ref"], "left_anti").groupBy("constraint_name").agg(F.sum("n").alias("orphans"))
+    names = used.sparkSession.range(1).select(F.explode(F.array(*[F.lit(k[0]) for k in FOREIGN_KEYS])).alias("constraint_name"))
+    return names.join(missing, "constraint_name", "left").select("constraint_name", F.coalesce("orphans", F.lit(0)).alias("orphans"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from starload.session import scratch_root
 
 
-def connected_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 10_000) -> DataFrame:
+def connected_labels(edges: DataFrame, node: str, via: str) -> DataFrame:
     """``node, group_id``: the smallest node of each component, nodes linked through ``via``.
 
-    ``max_rounds`` only guards against a runaway loop; reaching it raises
-    instead of returning partial groups.
+    Labels only ever fall, so the rounds come to an end.
     """
     scratch_root(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint(eager=True)
     labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via_min = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         offered = links.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("offer"))
         stepped = labels.join(offered, "n", "left").select(
@@ -43,7 +42,6 @@ def connected_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 10
         labels = jumped
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def artist_identity_groups(songs: DataFrame) -> DataFrame:

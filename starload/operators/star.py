@@ -58,7 +58,9 @@ def match_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def songplay_tuples(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Distinct play tuples to the second, without ids, in fact-column order."""
-    matched = match_songs(filter_plays(events), songs)
+    # The result is distinct, so repeated catalogue rows can go before they multiply plays.
+    catalogue = songs.select("title", "artist_name", "song_id", "artist_id").distinct()
+    matched = match_songs(filter_plays(events), catalogue)
     return matched.select(
         start_time("ts").alias("start_time"),
         F.col("user_id").cast("int").alias("user_id"),

@@ -18,6 +18,7 @@ from starload.operators.star import (
 )
 from starload.plans.tables import Warehouse, append_rows
 from starload.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from starload.session import scratch_root
 from starload.sources.convert import check_records, fail_on_issues, rejected_rows
 from starload.sources.extract import extract_members
 from starload.sources.records import scan_log_records, scan_song_documents, spread
@@ -82,16 +83,25 @@ def record_rejects(warehouse: Warehouse, rejects: DataFrame) -> DataFrame:
     return warehouse.table("load_errors").orderBy(F.col("load_time").desc())
 
 
+def explain_failure(warehouse: Warehouse, rejects: DataFrame, what: str, cause: Exception) -> None:
+    """After a failed load, list its rejected records and raise :class:`LoadRejected`.
+
+    Returns if this load has none: then something else failed, and ``cause`` tells what.
+    """
+    scratch_root(warehouse.spark)
+    found = rejects.checkpoint()
+    if not found.isEmpty():
+        record_rejects(warehouse, found)
+        raise LoadRejected(f"{what}: records rejected; see {warehouse.name('load_errors')}") from cause
+
+
 def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str], rejects) -> None:
     try:
         fail_on_issues(checked, spec, where).write.insertInto(warehouse.name(spec.name))
         warehouse.refresh(spec.name)
     except Exception as exc:
-        record_rejects(warehouse, rejects())
-        n = warehouse.table("load_errors").where(F.col("table_name") == spec.name).count()
-        if n == 0:
-            raise
-        raise LoadRejected(f"{spec.name}: records rejected; see {warehouse.name('load_errors')}") from exc
+        explain_failure(warehouse, rejects(), spec.name, exc)
+        raise
 
 
 def stage_events(

@@ -1,7 +1,8 @@
 """Convert extracted text to staging types and find records that cannot load.
 
 Rules: a missing key or JSON null is null; an empty string in a numeric column
-is null; a quoted number converts; decimals keep their whole part, truncated
+is null, and only an empty one; a quoted number converts; a whole number may be
+written with a fraction of zeros (``39.0``) or an exponent; decimals keep their whole part, truncated
 toward zero; a non-empty value that is not a number of the column's type, or
 overflows it, is a conversion failure; a string longer in UTF-8 bytes than its
 column's width is a width failure. ANSI casts would throw on the first bad
@@ -22,6 +23,12 @@ _DECIMAL_LIMIT = 10**18
 DECIMAL_MODES = ("truncate", "round")
 
 
+def _whole_number(text: Column, kind: str) -> Column:
+    """``text`` as an integer of ``kind``; null if it has a fraction, overflows or isn't a number."""
+    exact = text.try_cast("decimal(38,18)")
+    return F.coalesce(text.try_cast(kind), F.when(exact == F.floor(exact), exact.try_cast(kind)))
+
+
 def convert_text(text: Column, kind: str, decimals: str = "truncate") -> Column:
     """Typed value of ``text`` for a column of ``kind``; null when empty or not convertible.
 
@@ -33,18 +40,17 @@ def convert_text(text: Column, kind: str, decimals: str = "truncate") -> Column:
         raise ValueError(f"decimals must be one of {DECIMAL_MODES}")
     if kind == "string":
         return text
-    blank = F.trim(text) == ""
     if kind in ("int", "bigint"):
-        value = text.try_cast(kind)
+        value = _whole_number(text, kind)
     elif kind == "decimal":
         exact = text.try_cast("decimal(38,18)")
         whole = exact.try_cast("bigint") if decimals == "truncate" else F.round(exact, 0).try_cast("bigint")
         value = F.when(F.abs(whole) < F.lit(_DECIMAL_LIMIT), whole.cast("decimal(18,0)"))
     elif kind == "epoch_millis":
-        value = event_time(text.try_cast("bigint"))
+        value = event_time(_whole_number(text, "bigint"))
     else:
         raise ValueError(f"no conversion to {kind}")
-    return F.when(~blank, value)
+    return F.when(F.trim(text) != "", value)
 
 
 def coerce_types(text: DataFrame, spec: TableSpec, decimals: str = "truncate") -> DataFrame:
@@ -93,7 +99,7 @@ def check_records(
             failed = F.octet_length(source) > F.lit(spec.width(column))
             issues.append(_issue(column, "width", ok & failed))
         else:
-            failed = source.isNotNull() & (F.trim(source) != "") & value.isNull()
+            failed = source.isNotNull() & (source != "") & value.isNull()
             issues.append(_issue(column, "convert", ok & failed))
     every = F.filter(F.array(_issue_null_column("parse", ~ok), *issues), lambda x: x.isNotNull())
     return typed.select(*keep, *spec.names, every.alias("issues"))
@@ -133,43 +139,12 @@ def rejected_rows(
 ) -> DataFrame:
     """One row per blocked (record, column) in the rejects layout.
 
-    The checks run in long form: each record becomes one row per column (or a
-    single row when it does not parse), and one small expression per row
-    decides the reason. This keeps the plan narrow however many columns the
-    table has, and the only filter sits above the generator.
+    Only records with an issue leave the check, one row for each.
     """
     line_no = F.col("line_no") if "line_no" in keep else F.lit(None)
-    ok = F.col("_ok") if "_ok" in text.columns else is_single_object("raw")
-    cells = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit("epoch_millis" if c in epoch_millis else k).alias("kind"),
-            F.lit(spec.width(c)).alias("width"),
-            F.col(c).alias("text"),
-        )
-        for c, k in spec.columns
-    ])
-    parse = F.array(F.struct(
-        F.lit(None).cast("string").alias("column_name"), F.lit("parse").alias("kind"),
-        F.lit(0).alias("width"), F.lit(None).cast("string").alias("text"),
-    ))
-    long = text.select(
-        "file", line_no.cast("int").alias("line_no"), "raw",
-        F.explode(F.when(ok, cells).otherwise(parse)).alias("cell"),
-    )
-    kind, value = F.col("cell.kind"), F.col("cell.text")
-    nonblank = value.isNotNull() & (F.trim(value) != "")
-    converted = F.when(kind == "int", convert_text(value, "int").isNotNull()).when(
-        kind == "bigint", convert_text(value, "bigint").isNotNull()
-    ).when(kind == "decimal", convert_text(value, "decimal").isNotNull()).when(
-        kind == "epoch_millis", convert_text(value, "epoch_millis").isNotNull()
-    )
-    reason = (
-        F.when(kind == "parse", F.lit("parse"))
-        .when((kind == "string") & (F.octet_length(value) > F.col("cell.width")), F.lit("width"))
-        .when((kind != "string") & nonblank & ~converted, F.lit("convert"))
-    )
-    return long.select(
+    checked = check_records(text, spec, keep, epoch_millis)
+    found = checked.select("file", line_no.cast("int").alias("line_no"), "raw", F.explode("issues").alias("issue"))
+    return found.select(
         load_time.alias("load_time"), F.lit(spec.name).alias("table_name"), "file", "line_no",
-        F.col("cell.column_name").alias("column_name"), "raw", reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+        F.col("issue.column_name").alias("column_name"), "raw", F.col("issue.reason").alias("reason"),
+    )

@@ -20,15 +20,10 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _object_pattern(depth: int) -> str:
-    """Pattern of one JSON object whose values nest at most ``depth`` levels."""
-    pattern = r"\{(?:[^{}" + '"' + r"]++|" + _STRING + r")*+\}"
-    for _ in range(depth - 1):
-        pattern = r"\{(?:[^{}" + '"' + r"]++|" + _STRING + "|" + pattern + r")*+\}"
-    return pattern
-
-
-OBJECT_PATTERN = _object_pattern(4)
+# One top-level object of any depth. Inside a valid object, a closing brace is never
+# followed by an opening one, so the object ends at the first brace outside strings
+# that is followed by another object or by the end of the text.
+OBJECT_PATTERN = r"\{(?:[^}" + '"' + r"]++|" + _STRING + r"|\}(?!\s*+(?:\{|\z)))*+\}"
 
 # One top-level object, or, where no object starts, the rest of the document as
 # a single piece that cannot be a record.
@@ -76,9 +71,12 @@ def scan_song_documents(documents: DataFrame) -> DataFrame:
 def is_single_object(raw: str = "raw"):
     """True when the text is exactly one JSON object and nothing else.
 
-    The text is read as the only element of an array, so a second object glued
-    to the first, or any other trailing text, makes it invalid.
+    The text is read as the first element of an array whose second element is the
+    text's own hash. Anything glued to the object, a closing bracket included,
+    moves or hides the hash, so only a single valid object leaves it in second place.
     """
-    text = F.col(raw)
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.startswith(text, F.lit("{")) & one, F.lit(False))
+    text, mark = F.col(raw), F.sha1(F.col(raw))
+    read = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"}
+    )
+    return F.coalesce(F.startswith(text, F.lit("{")) & (F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))

@@ -4,12 +4,15 @@ All records below are invented for the test, some deliberately malformed.
 """
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starload.plans import etl
 from starload.plans.tables import Warehouse, append_rows
 from starload.schemas import EVENT_JSON_KEYS
 from starload.operators import constraints, star
+from starload.sources import extract
+from starload.sources.records import is_single_object, scan_song_documents
 
 LINES = "file string, line_no int, raw string"
 DOCS = "file string, body string"
@@ -178,3 +181,75 @@ def test_reset_schema_by_database_name(spark):
     assert again.table("users").count() == 0
     tables.drop_tables(spark, name)
     assert not spark.catalog.tableExists(f"{name}.users")
+
+
+GLUED = [
+    '{"ts":1}],[{"ts":2}', '{"ts":1}] trailing junk', "{'ts':1}", '{"ts":1},{"ts":2}', '{"ts":1}{"ts":2}', '{"ts":1} "x"',
+    '["ts"]', '{"ts":1', '"ts"', '{"ts":1}]', '{"a":"b"},"',
+]
+
+
+def test_only_a_single_object_is_a_record(spark):
+    good = ['{"ts":1}', '{}', '{"a":"}] {","b":[{"c":[1,{}]}]}', '{"a":"\\"]"}', '{"a":1 , "b" : null}']
+    rows = spark.createDataFrame([(r,) for r in GLUED + good], "raw string")
+    found = {r.raw: r.ok for r in rows.select("raw", is_single_object("raw").alias("ok")).collect()}
+    assert found == {**dict.fromkeys(GLUED, False), **dict.fromkeys(good, True)}
+
+
+def test_glued_records_fail_the_load_and_are_listed(spark):
+    wh = Warehouse(spark)
+    wh.reset()
+    lines = spark.createDataFrame([("f", i, raw) for i, raw in enumerate([_event(), *GLUED])], LINES)
+    with pytest.raises(etl.LoadRejected):
+        etl.stage_events(wh, lines, KEYS)
+    assert wh.table("staging_events").count() == 0
+    listed = wh.table("load_errors").collect()
+    assert sorted(r.line_no for r in listed) == list(range(1, len(GLUED) + 1)) and {r.reason for r in listed} == {"parse"}
+
+
+def test_objects_split_at_any_depth(spark):
+    deep = '{"a":' * 9 + '{"b":"} {"}' + "}" * 9
+    documents = spark.createDataFrame([("f", f'{deep}\n{{"song_id":"S"}}\r\n{deep}{deep}\n'), ("g", '{"a":1} junk')], DOCS)
+    found = [(r.file, r.raw) for r in scan_song_documents(documents).collect()]
+    assert found == [("f", deep), ("f", '{"song_id":"S"}'), ("f", deep), ("f", deep), ("g", '{"a":1} junk')]
+
+
+def test_numbers_stay_as_written(spark):
+    values = ["-0", "0", "1e400", "-1e400", "1541289600100.0", "1E5", '"Infinity"', "12345678901234567890"]
+    lines = spark.createDataFrame([(f'{{"ts":{v}, "x":-0}}',) for v in values], "raw string")
+    assert [r.ts for r in extract.load_json_paths(lines, KEYS).select("ts").collect()] == [v.strip('"') for v in values]
+
+
+def test_blank_and_whole_number_text(spark):
+    wh = Warehouse(spark)
+    wh.reset()
+    etl.stage_events(wh, spark.createDataFrame([("f", 1, _event(ts=1541289600100.0, userId="39.0", sessionId=""))], LINES), KEYS)
+    assert [(r.ts, r.user_id, r.session_id) for r in wh.table("staging_events").collect()] == [(1541289600100, 39, None)]
+    bad = spark.createDataFrame([("f", 1, _event(sessionId="  ")), ("f", 2, _event(ts=1.5)), ("f", 3, _event(userId="1e400"))], LINES)
+    with pytest.raises(etl.LoadRejected):
+        etl.stage_events(wh, bad, KEYS)
+    listed = sorted((r.line_no, r.column_name, r.reason) for r in wh.table("load_errors").collect())
+    assert listed == [(1, "session_id", "convert"), (2, "ts", "convert"), (3, "user_id", "convert")]
+
+
+def test_other_failures_keep_their_cause(spark):
+    wh = Warehouse(spark)
+    wh.reset()
+    with pytest.raises(etl.LoadRejected):
+        etl.stage_events(wh, spark.createDataFrame([("f", 1, "{")], LINES), KEYS)
+    spark.sql(f"DROP TABLE {wh.name('staging_events')}")
+    with pytest.raises(AnalysisException, match="staging_events"):
+        etl.stage_events(wh, spark.createDataFrame([("f", 1, _event())], LINES), KEYS)
+    assert wh.table("load_errors").count() == 1
+
+
+def test_fact_ids_continue_from_the_stored_maximum(spark, golden):
+    events, songs = golden
+    wh = Warehouse(spark)
+    wh.reset()
+    tuples = star.songplay_tuples(events, songs)
+    first = tuples.limit(1).withColumn("songplay_id", F.lit(999)).select("songplay_id", *tuples.columns)
+    append_rows(first, wh, "songplays")
+    etl.append_songplays(wh, tuples)
+    ids = sorted(r.songplay_id for r in wh.table("songplays").collect())
+    assert ids == list(range(999, 1000 + tuples.count()))

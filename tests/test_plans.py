@@ -48,10 +48,23 @@ def test_colocated_join_moves_no_rows(spark, sf001):
 
 
 def test_ids_join_a_bounded_offsets_table(spark, sf001):
-    text = plan(star.assign_identity(spark, sf001))
+    from starload.operators.identity import assign_identity
+
+    text = plan(assign_identity(spark.range(1000).repartition(5), "rid"))
     assert "BroadcastHashJoin" in text
 
 
+def test_foreign_key_audit_builds_the_fact_once(spark, sf001):
+    assert plan(loading.audit_foreign_keys(spark, sf001)).count("EqualTo(page,NextSong)") == 1
+
+
+def test_heavy_hitters_reuse_the_counts_for_their_total(spark, sf001):
+    df = reports.approx_top_songs(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("LeftOuter") == 1, final
+
+
 def test_replicated_dimension_is_stored_in_key_order(spark, sf001):
     from pyspark.sql import functions as F
 
