@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators import activity, graph, reports, star
+from starload.plans.history import merge_level_history
+from starload.plans.tables import Warehouse
+from starload.plans.upsert import read_current_users, upsert_current_users
 from starload.session import read_input
 
 
@@ -70,8 +73,10 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Free and paid periods of each listener."""
-    return activity.level_periods(_events(spark, folder))
+    """Free and paid periods of each listener, merged into a stored history."""
+    warehouse, events = Warehouse(spark), _events(spark, folder)
+    merge_level_history(warehouse, events, events)
+    return warehouse.table("level_history")
 
 
 def upgrades_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,9 +170,6 @@ def songplay_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per listener, merged into a users table."""
-    from starload.plans.tables import Warehouse
-    from starload.plans.upsert import read_current_users, upsert_current_users
-
     warehouse = Warehouse(spark)
     current = activity.current_users(_events(spark, folder))
     upsert_current_users(warehouse, current)

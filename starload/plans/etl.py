@@ -16,9 +16,9 @@ from starload.functions.timeparts import start_time
 from starload.operators.star import (
     PLAY_TUPLE, build_artists, build_songs, build_times, build_users, filter_plays, songplay_tuples,
 )
-from starload.plans.tables import Warehouse, append_rows
+from starload.plans.tables import Warehouse, append_rows, write_load
 from starload.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
-from starload.session import scratch_root
+from starload.session import scratch_root, unique_name
 from starload.sources.convert import check_records, fail_on_issues, rejected_rows
 from starload.sources.extract import extract_members
 from starload.sources.records import scan_log_records, scan_song_documents, spread
@@ -95,10 +95,9 @@ def explain_failure(warehouse: Warehouse, rejects: DataFrame, what: str, cause:
         raise LoadRejected(f"{what}: records rejected; see {warehouse.name('load_errors')}") from cause
 
 
-def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str], rejects) -> None:
+def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str], rejects, load_id: str | None = None) -> None:
     try:
-        fail_on_issues(checked, spec, where).write.insertInto(warehouse.name(spec.name))
-        warehouse.refresh(spec.name)
+        write_load(fail_on_issues(checked, spec, where), warehouse, spec.name, load_id or unique_name("load"))
     except Exception as exc:
         explain_failure(warehouse, rejects(), spec.name, exc)
         raise
@@ -106,19 +105,20 @@ def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list
 
 def stage_events(
     warehouse: Warehouse, lines: DataFrame, keys: list[str], epoch_millis: bool = False,
-    spec: TableSpec = STAGING_EVENTS,
+    spec: TableSpec = STAGING_EVENTS, load_id: str | None = None,
 ) -> None:
     """Append every log record to ``spec`` (``staging_events``) through the path list, all or nothing.
 
-    ``epoch_millis`` reads ``ts`` as epoch milliseconds into a timestamp column.
+    ``epoch_millis`` reads ``ts`` as epoch milliseconds into a timestamp column. A
+    load that is repeated under one ``load_id`` counts once; without one, it adds rows.
     """
     _load(warehouse, checked_events(lines, keys, epoch_millis), spec, ["file", "line_no"],
-          lambda: event_rejects(lines, keys, epoch_millis, spec))
+          lambda: event_rejects(lines, keys, epoch_millis, spec), load_id)
 
 
-def stage_songs(warehouse: Warehouse, documents: DataFrame) -> None:
-    """Append every song object to ``staging_songs`` by key name, all or nothing."""
-    _load(warehouse, checked_songs(documents), STAGING_SONGS, ["file"], lambda: song_rejects(documents))
+def stage_songs(warehouse: Warehouse, documents: DataFrame, load_id: str | None = None) -> None:
+    """Append every song object to ``staging_songs`` by key name, all or nothing; ``load_id`` as for events."""
+    _load(warehouse, checked_songs(documents), STAGING_SONGS, ["file"], lambda: song_rejects(documents), load_id)
 
 
 def stage(warehouse: Warehouse, lines: DataFrame, keys: list[str], documents: DataFrame) -> None:

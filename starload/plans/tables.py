@@ -8,6 +8,8 @@ rows. Each append is its own job, so a failure leaves earlier tables loaded.
 
 Layouts:
 
+* staging tables (those without a sort key) keep each load in a partition of its own,
+  so a load that is repeated after a failure replaces its rows instead of doubling them;
 * ``songplays`` and ``times`` are bucketed and sorted on ``start_time`` with the
   same bucket count, so joining them on ``start_time`` moves no rows;
 * the three small dimensions are written range-partitioned and sorted on
@@ -30,6 +32,9 @@ REJECTS_COLUMNS = (
 )
 
 
+LOAD_ID = "load_id"
+
+
 class Warehouse:
     """A database holding the staging, star and rejects tables."""
 
@@ -59,22 +64,23 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """The declared columns of ``table``, without the one that tells loads apart."""
+        return self.spark.table(self.name(table)).drop(LOAD_ID)
 
     def tables(self, names=None) -> dict[str, DataFrame]:
         names = names or [t.name for t in ALL_TABLES]
         return {n: self.table(n) for n in names}
 
     def create_table(self, spec: TableSpec) -> None:
-        layout = ""
+        layout = "" if spec.sort_key else f" PARTITIONED BY ({LOAD_ID})"
         if spec.bucketed:
             layout = (
                 f" CLUSTERED BY ({spec.sort_key}) SORTED BY ({spec.sort_key})"
                 f" INTO {self.buckets} BUCKETS"
             )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()})"
-            f" USING parquet{layout}"
+            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}"
+            f"{'' if spec.sort_key else f', {LOAD_ID} STRING'}) USING parquet{layout}"
         )
 
     def create_tables(self) -> None:
@@ -113,6 +119,12 @@ def append_rows(df: DataFrame, warehouse: Warehouse, table: str) -> None:
     warehouse.refresh(table)
 
 
+def write_load(df: DataFrame, warehouse: Warehouse, table: str, load_id: str) -> None:
+    """Put the rows of one load into staging table ``table``; the same ``load_id`` again replaces them."""
+    overwrite_partitions(df.withColumn(LOAD_ID, F.lit(load_id)), warehouse.name(table))
+    warehouse.refresh(table)
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace only the partitions of table ``name`` that ``df`` has rows for.
 

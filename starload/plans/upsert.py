@@ -1,50 +1,43 @@
-"""Merge current-user rows into a stored table, rewriting only the touched slices.
-
-Parquet tables have no ``MERGE``. The table is partitioned by a hash slice of
-``user_id``; a merge reads only the slices its updates touch (a semi-join on
-the slice column, which partition pruning turns into a file filter), picks the
-winning row per listener, and overwrites just those slices. The merged rows are
-checkpointed first, which both fixes them against recomputation and ends their
-dependency on the files being replaced.
+"""Keep one current row per listener in a table that merges only append to.
+
+Parquet tables have no ``MERGE``. A merge appends its rows, and a read picks the
+winning row of each listener, so nothing stored is ever rewritten in place: a
+merge that dies leaves the table as it was, and one that is repeated changes no
+result. ``compact_current_users`` replaces the collected rows by one per listener now
+and then; it writes them to a new folder and switches the table to it in one step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload.operators.activity import merge_current_users
-from starload.plans.tables import Warehouse, overwrite_partitions
-
-CURRENT_USERS_COLUMNS = (
-    "user_id INT, first_name STRING, last_name STRING, gender STRING, level STRING, "
-    "updated_at BIGINT, slice INT"
-)
-
+from starload.plans.tables import Warehouse
+from starload.session import unique_name
 
-def _slice(n: int):
-    return F.pmod(F.xxhash64("user_id"), F.lit(n)).cast("int")
+CURRENT_USERS_COLUMNS = {
+    "user_id": "INT", "first_name": "STRING", "last_name": "STRING", "gender": "STRING", "level": "STRING", "updated_at": "BIGINT",
+}
 
 
-def upsert_current_users(
-    warehouse: Warehouse, updates: DataFrame, table: str = "current_users", slices: int | None = None
-) -> None:
+def upsert_current_users(warehouse: Warehouse, updates: DataFrame, table: str = "current_users") -> None:
     """Merge ``updates`` (one row per user) into ``table`` by ``user_id``."""
-    spark = warehouse.spark
-    name = warehouse.name(table)
-    n = slices or warehouse.buckets
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CURRENT_USERS_COLUMNS}) USING parquet PARTITIONED BY (slice)")
-    incoming = updates.withColumn("slice", _slice(n))
-    touched = incoming.select("slice").distinct()
-    stored = spark.table(name).join(touched, "slice", "left_semi").drop("slice")
-    merged = merge_current_users(stored, incoming.drop("slice")).withColumn("slice", _slice(n))
-    merged = merged.checkpoint(eager=True)
-    overwrite_partitions(
-        merged.select("user_id", "first_name", "last_name", "gender", "level", "updated_at", "slice"), name
-    )
+    columns = ", ".join(f"{name} {kind}" for name, kind in CURRENT_USERS_COLUMNS.items())
+    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse.name(table)} ({columns}) USING parquet")
+    updates.select(*CURRENT_USERS_COLUMNS).write.insertInto(warehouse.name(table))
     warehouse.refresh(table)
 
 
 def read_current_users(warehouse: Warehouse, table: str = "current_users") -> DataFrame:
+    """The winning row of each listener over all merges."""
+    warehouse.refresh(table)
+    stored = warehouse.table(table)
+    return merge_current_users(stored, stored.limit(0))
+
+
+def compact_current_users(warehouse: Warehouse, table: str = "current_users") -> None:
+    """Store one row per listener. Run it while no merge is running; readers see the old rows or the new."""
+    path = f"{warehouse.location}/{unique_name(table)}"
+    read_current_users(warehouse, table).write.parquet(path)
+    warehouse.spark.sql(f"ALTER TABLE {warehouse.name(table)} SET LOCATION '{path}'")
     warehouse.refresh(table)
-    return warehouse.table(table).drop("slice")
