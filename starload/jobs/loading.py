@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.timeparts import utc_date
+from starload.jobs.star import SONGPLAY_TUPLES_SQL
 from starload.operators import constraints, star
 from starload.operators.identity import assign_identity
 from starload.plans import etl
@@ -82,7 +83,7 @@ def late_log_records(spark: SparkSession, folder: str) -> DataFrame:
     ts_text = extract.member_text(F.col("_j"), F.col("raw"), "ts")
     dated = parsed.select(
         "file",
-        F.to_date(F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})", 1)).alias("file_date"),
+        F.to_date(F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)).alias("file_date"),
         utc_date(ts_text.try_cast("bigint")).alias("ts_date"),
     )
     return dated.groupBy("file", "file_date").agg(
@@ -324,7 +325,7 @@ SELECT file, unnest(regexp_extract_all(body, '{_DOC_OBJECT}')) AS raw FROM song_
 
 LATE_LOG_RECORDS_SQL = r"""
 WITH rec AS (
-  SELECT file, CAST(regexp_extract(file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_date,
+  SELECT file, CAST(regexp_extract(file, '(\d{4}-\d{2}-\d{2})[^/]*$', 1) AS DATE) AS file_date,
          CAST(make_timestamp(TRY_CAST(json_extract_string(trim(raw, E' \t\r\n'), '$.ts') AS BIGINT) * 1000) AS DATE)
            AS ts_date
   FROM log_lines WHERE trim(raw, E' \t\r\n') <> ''
@@ -342,12 +343,6 @@ _USERS = "SELECT DISTINCT user_id, first_name, last_name, gender, level FROM lis
 APPEND_ROWS_SQL = f"SELECT * FROM ({_USERS}) UNION ALL SELECT * FROM ({_USERS})"
 WRITE_REPLICATED_SQL = f"SELECT * FROM ({_USERS}) ORDER BY user_id"
 
-_TUPLES = """
-SELECT DISTINCT make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.user_id, e.level,
-       s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
-FROM listen_events e LEFT JOIN song_catalogue s ON e.song = s.title AND e.artist = s.artist_name
-WHERE e.page = 'NextSong'
-"""
 _TIMES = """
 SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM listen_events WHERE ts IS NOT NULL
 """
@@ -357,11 +352,11 @@ SELECT p.start_time, p.user_id, p.session_id, p.song_id,
        CAST(hour(p.start_time) AS INTEGER) AS hour, CAST(day(p.start_time) AS INTEGER) AS day,
        CAST(weekofyear(p.start_time) AS INTEGER) AS week, CAST(month(p.start_time) AS INTEGER) AS month,
        CAST(year(p.start_time) AS INTEGER) AS year, CAST(dayofweek(p.start_time) + 1 AS INTEGER) AS weekday
-FROM ({_TUPLES}) p
+FROM ({SONGPLAY_TUPLES_SQL}) p
 """
 
 _STAR_COUNTS = f"""
-SELECT 'songplays' AS table_name, (SELECT count(*) FROM ({_TUPLES})) AS n
+SELECT 'songplays' AS table_name, (SELECT count(*) FROM ({SONGPLAY_TUPLES_SQL})) AS n
 UNION ALL SELECT 'users', (SELECT count(*) FROM ({_USERS}))
 UNION ALL SELECT 'songs', (SELECT count(*) FROM (
   SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue WHERE song_id IS NOT NULL))
@@ -383,15 +378,15 @@ LOAD_SUMMARY_SQL = f"""
 SELECT (SELECT count(*) FROM listen_events) AS staged_events,
        (SELECT count(*) FROM song_catalogue) AS staged_songs,
        (SELECT count(*) FROM listen_events WHERE page = 'NextSong') AS staged_plays,
-       (SELECT count(*) FROM ({_TUPLES})) AS songplays,
+       (SELECT count(*) FROM ({SONGPLAY_TUPLES_SQL})) AS songplays,
        (SELECT count(*) FROM ({_USERS})) AS users,
        (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, trunc(duration)
                               FROM song_catalogue WHERE song_id IS NOT NULL)) AS songs,
        (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude),
                               trunc(artist_longitude) FROM song_catalogue WHERE artist_id IS NOT NULL)) AS artists,
        (SELECT count(*) FROM ({_TIMES})) AS times,
-       (SELECT count(*) FROM ({_TUPLES}) WHERE song_id IS NULL) AS no_song,
-       (SELECT count(*) FROM ({_TUPLES}) WHERE user_id IS NULL) AS no_user,
+       (SELECT count(*) FROM ({SONGPLAY_TUPLES_SQL}) WHERE song_id IS NULL) AS no_song,
+       (SELECT count(*) FROM ({SONGPLAY_TUPLES_SQL}) WHERE user_id IS NULL) AS no_user,
        (SELECT count(*) FROM (SELECT user_id FROM ({_USERS}) GROUP BY user_id HAVING count(*) > 1))
          AS repeated_user_keys,
        (SELECT count(*) FROM (SELECT artist_id FROM (
@@ -401,7 +396,7 @@ SELECT (SELECT count(*) FROM listen_events) AS staged_events,
 """
 
 AUDIT_FOREIGN_KEYS_SQL = f"""
-WITH p AS ({_TUPLES}), u AS ({_USERS}),
+WITH p AS ({SONGPLAY_TUPLES_SQL}), u AS ({_USERS}),
 s AS (SELECT DISTINCT song_id, artist_id FROM song_catalogue WHERE song_id IS NOT NULL),
 a AS (SELECT DISTINCT artist_id FROM song_catalogue WHERE artist_id IS NOT NULL),
 t AS ({_TIMES})
@@ -432,7 +427,7 @@ GROUP BY artist_id HAVING count(*) > 1
 """
 
 ENFORCE_NOT_NULL_SQL = f"""
-WITH p AS ({_TUPLES}), u AS ({_USERS}),
+WITH p AS ({SONGPLAY_TUPLES_SQL}), u AS ({_USERS}),
 s AS (SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue WHERE song_id IS NOT NULL),
 a AS (SELECT DISTINCT artist_id, artist_name, artist_location, trunc(artist_latitude), trunc(artist_longitude)
       FROM song_catalogue WHERE artist_id IS NOT NULL),
@@ -501,7 +496,7 @@ RERUN_ETL_SQL = _STAGED + f"SELECT table_name, 2 * n AS n FROM ({_RAW_COUNTS})"
 _WIDTH_SOURCES = {
     "staging_events": "listen_events",
     "staging_songs": "song_catalogue",
-    "songplays": f"({_TUPLES})",
+    "songplays": f"({SONGPLAY_TUPLES_SQL})",
     "users": f"({_USERS})",
     "songs": "(SELECT DISTINCT song_id, title, artist_id, year, trunc(duration) FROM song_catalogue"
              " WHERE song_id IS NOT NULL)",

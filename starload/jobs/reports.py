@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.jobs.star import SONGPLAY_TUPLES_SQL
 from starload.operators import activity, graph, reports, star
 from starload.plans.history import merge_level_history
 from starload.plans.tables import Warehouse
@@ -62,6 +63,16 @@ def listening_time_by_user(spark: SparkSession, folder: str) -> DataFrame:
     return activity.listening_time_by_user(_events(spark, folder))
 
 
+def session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions split after 30 idle minutes, compared with the logged session ids."""
+    return activity.session_gaps(_events(spark, folder))
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners of each first week who come back in each later week."""
+    return activity.weekly_retention(_events(spark, folder))
+
+
 def cancellations(spark: SparkSession, folder: str) -> DataFrame:
     """First cancellation confirmation per listener."""
     return activity.cancellations(_events(spark, folder))
@@ -180,15 +191,25 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the input tables, as views named after them -----
 
-# The song-play fact without ids: distinct play tuples, seconds truncated.
-SONGPLAY_TUPLES_CTE = """
-WITH songplays AS (
-  SELECT DISTINCT make_timestamp((e.ts // 1000) * 1000000) AS start_time, e.user_id, e.level,
-         s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
-  FROM listen_events e
-  LEFT JOIN song_catalogue s ON e.song = s.title AND e.artist = s.artist_name
-  WHERE e.page = 'NextSong'
-)
+SONGPLAY_TUPLES_CTE = f"WITH songplays AS ({SONGPLAY_TUPLES_SQL})"
+
+SESSION_GAPS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+b AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= 1800000 THEN 0 ELSE 1 END AS begun FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT *, sum(begun) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k FROM b),
+l AS (SELECT user_id, session_id FROM s WHERE session_id IS NOT NULL GROUP BY user_id, session_id HAVING count(DISTINCT k) > 1)
+SELECT s.user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,
+       count(DISTINCT s.session_id) AS logged_sessions, count(DISTINCT l.session_id) AS split_sessions
+FROM s LEFT JOIN l ON s.user_id = l.user_id AND s.session_id = l.session_id GROUP BY s.user_id, k
+"""
+
+WEEKLY_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+           FROM listen_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_later, count(*) AS listeners, any_value(cohort_size)
+FROM w JOIN c USING (user_id) JOIN z USING (cohort_week) GROUP BY cohort_week, week
 """
 
 PAGE_COUNTS_SQL = """

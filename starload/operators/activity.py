@@ -225,3 +225,43 @@ def merge_current_users(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return both.groupBy("user_id").agg(best.alias("b")).select(
         "user_id", *[F.col(f"b.{c}").alias(c) for c in USER_COLUMNS], F.col("b.ts").alias("updated_at")
     )
+
+
+# Idle gaps and return visits ----------------------------------------------------
+
+def session_gaps(events: DataFrame, idle_ms: int = 1_800_000) -> DataFrame:
+    """Sessions split where a listener is idle for over ``idle_ms``, compared with the logged session ids.
+
+    ``user_id, first_ts, last_ts, events, logged_sessions, split_sessions``. Events are
+    first counted in slots of ``idle_ms``, which no session break can fall into, so the
+    ordered scan of even the busiest listener covers one row per active slot.
+    """
+    rows = _distinct_events(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    rows = rows.withColumn("slot", F.col("ts") - F.pmod("ts", F.lit(idle_ms)))
+    slots = rows.groupBy("user_id", "slot").agg(F.min("ts").alias("low"), F.max("ts").alias("high"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    before = F.lag("high").over(in_order)
+    begun = slots.withColumn("begun", F.when(before.isNull() | (F.col("low") - before > idle_ms), F.col("low")))
+    placed = begun.withColumn("first_ts", F.last("begun", ignorenulls=True).over(in_order))
+    sessions = placed.groupBy("user_id", "first_ts").agg(F.max("high").alias("last_ts"), F.sum("n").alias("events"))
+    logged = (
+        rows.where(F.col("session_id").isNotNull()).select("user_id", "slot", "session_id").distinct()
+        .join(placed.select("user_id", "slot", "first_ts"), ["user_id", "slot"])
+        .select("user_id", "first_ts", "session_id").distinct()
+    )
+    shared = F.count(F.lit(1)).over(Window.partitionBy("user_id", "session_id")) > 1
+    counts = logged.withColumn("shared", shared).groupBy("user_id", "first_ts").agg(
+        F.count(F.lit(1)).alias("logged_sessions"), F.count_if("shared").alias("split_sessions")
+    )
+    return sessions.join(counts, ["user_id", "first_ts"], "left").fillna(0, ["logged_sessions", "split_sessions"])
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Per week of first appearance and later week, how many listeners are back: ``cohort_week, weeks_later, listeners, cohort_size``."""
+    rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    weeks = rows.select("user_id", F.trunc(utc_date("ts"), "week").alias("week")).distinct()
+    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = weeks.join(cohorts, "user_id").groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("listeners"))
+    # Everyone in a cohort is there in its first week.
+    return counts.withColumn("cohort_size", F.max("listeners").over(Window.partitionBy("cohort_week")))

@@ -35,6 +35,8 @@ CASES = {
     "error_events_by_day": (reports.error_events_by_day, reports.ERROR_EVENTS_BY_DAY_SQL),
     "session_summary": (reports.session_summary, reports.SESSION_SUMMARY_SQL),
     "listening_time_by_user": (reports.listening_time_by_user, reports.LISTENING_TIME_BY_USER_SQL),
+    "session_gaps": (reports.session_gaps, reports.SESSION_GAPS_SQL),
+    "weekly_retention": (reports.weekly_retention, reports.WEEKLY_RETENTION_SQL),
     "cancellations": (reports.cancellations, reports.CANCELLATIONS_SQL),
     "user_level_history": (reports.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
     "upgrades_by_day": (reports.upgrades_by_day, reports.UPGRADES_BY_DAY_SQL),
