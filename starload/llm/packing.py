@@ -143,7 +143,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         offsets, (F.col("length") == F.col("_length")) & (F.col("_share") == F.col("_part"))
     )
 
-    @F.pandas_udf("sequence_id long, offset int")
+    @F.pandas_udf("sequence_id long, offset long")
     def place(length, rank):
         import pandas as pd
 
