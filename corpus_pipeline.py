@@ -4,7 +4,7 @@ Stages, in order:
 
 1. quality rules: documents with bad counts or an odd perplexity go
 2. line dedup: lines that repeat an earlier line go
-3. near duplicates: one document of each SimHash group stays
+3. near duplicates: one document of each SimHash group stays, and none without a word left
 4. source mix: documents repeat until sources have their target weights
 5. packing: documents become token sequences of at most 4,096
 
@@ -18,9 +18,10 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.llm import line_dedup, mixing, packing, quality, simhash
-from starload.llm.frames import written
+from starload.llm.frames import restored, with_row, written
 from starload.session import read_input
 
 
@@ -35,8 +36,12 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: 3-word shingles, at most 2 bits apart."""
-    return simhash.drop_near_duplicates(docs, shingle=3, max_distance=2)
+    """One document of each group of near duplicates: 3-word shingles, at most 2 bits apart.
+
+    Documents that only repeated others have no word left and go first.
+    """
+    worded = restored(with_row(docs, "text").where(F.col("text").rlike(r"\S")), docs.columns)
+    return simhash.drop_near_duplicates(worded, shingle=3, max_distance=2)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
