@@ -1,11 +1,17 @@
 """Find licence notices in documents by Dice similarity to licence templates.
 
-Notices stand on a line of their own or spread over the lines of a paragraph.
+Notices stand on a line of their own, spread over the lines of a paragraph, or amid
+other words.
+
 Each line and each paragraph of several lines is normalised to lower-case words
 and compared with the templates by the Dice coefficient of their word pairs,
 ``2 * shared / (own + template's)``. Two sets can only reach the threshold if
 their sizes are close enough, so a passage is compared with the templates inside
-its size bounds and most passages with none. All steps are Spark expressions.
+its size bounds and most passages with none.
+
+For notices amid other words, every place where a template's first three words stand
+opens a window of the template's length, across lines and sentences, which is
+compared in the same way. All steps are Spark expressions.
 """
 
 from __future__ import annotations
@@ -43,9 +49,13 @@ NOTICES = [
 ]
 
 
+def _words(text: str) -> list[str]:
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
+
+
 def word_pairs(text: str) -> list[str]:
     """The distinct pairs of neighbouring words of a template, normalised as passages are."""
-    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    words = _words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
@@ -55,6 +65,11 @@ def _passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), F.filter(paragraphs, lambda p: F.instr(F.trim(p), "\n") > 0))
 
 
+def _normalised(text: Column) -> Column:
+    """Lower-case words with one blank between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
 def _once(value: Column) -> Column:
     """``value``, computed once per row.
 
@@ -79,7 +94,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
         for name, pairs in templates
     ])
     rows = narrow(docs, "doc_id", "text").select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
-    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = F.split(_normalised(F.col("passage")), " ")
     rows = rows.where((F.size(words) - 1).between(max(1, min(sizes) / reach), max(sizes) * reach))
     rows = rows.select("doc_id", "passage", _once(words).alias("words")).withColumn("n", F.size("words") - 1)
     pairs = F.zip_with(F.slice("words", 1, F.col("n")), F.slice("words", 2, F.col("n")), lambda a, b: F.concat_ws(" ", a, b))
@@ -92,14 +107,57 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     return best.select("doc_id", "passage", "best.license", "best.dice")
 
 
+def enclosed_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
+    """``doc_id, license, dice``: notices anywhere in a text, whatever words stand around them.
+
+    One row for every place where a template's first three words stand, if the words from
+    there on reach ``threshold`` with a template that begins so; the most similar one is given.
+    """
+    templates = [(name, words, word_pairs(text)) for name, text in notices or NOTICES if len(words := _words(text)) > 2]
+    openers = sorted({" ".join(words[:3]) for _, words, _ in templates})
+    known = F.array(*[
+        F.struct(
+            F.lit(name).alias("license"), F.lit(f"{words[0]} {words[1]}").alias("first"), F.lit(f"{words[1]} {words[2]}").alias("second"),
+            F.lit(len(words) - 1).alias("length"), F.lit(len(pairs)).alias("n"), F.split(F.lit("|".join(pairs)), "[|]").alias("pairs"),
+        )
+        for name, words, pairs in templates
+    ])
+    rows = narrow(docs, "doc_id", "text").select("doc_id", _once(_normalised(F.col("text"))).alias("text"))
+    rows = rows.where(F.col("text").rlike(rf"(?<![^ ])(?:{'|'.join(openers)})(?![^ ])"))
+    rows = rows.select("doc_id", _once(F.split("text", " ")).alias("words")).withColumn("n", F.size("words") - 1)
+    pairs = F.zip_with(F.slice("words", 1, F.col("n")), F.slice("words", 2, F.col("n")), lambda a, b: F.concat_ws(" ", a, b))
+    rows = rows.select("doc_id", _once(pairs).alias("pairs"))
+    pair = lambda at: F.get(F.col("pairs"), at - 1)
+    firsts = sorted({f"{words[0]} {words[1]}" for _, words, _ in templates})
+    places = F.filter(F.sequence(F.lit(1), F.size("pairs") - 1), lambda at: pair(at).isin(firsts))
+
+    def dice(template: Column, at: Column) -> Column:
+        window = F.array_distinct(F.slice("pairs", at, template["length"]))
+        return 2 * F.size(F.array_intersect(template["pairs"], window)) / (template["n"] + F.size(window))
+
+    def best(at: Column) -> Column:
+        opened = F.filter(known, lambda t: (t["first"] == pair(at)) & (t["second"] == pair(at + 1)))
+        return F.array_max(F.transform(opened, lambda t: F.struct(dice(t, at).alias("dice"), t["license"].alias("license"))))
+
+    found = rows.select("doc_id", F.explode(F.transform(places, best)).alias("best")).where(F.col("best.dice") >= threshold)
+    return found.select("doc_id", "best.license", "best.dice")
+
+
 def document_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """``doc_id, licenses, n_notices, best_dice`` for every row of ``docs``.
 
     ``licenses`` lists the document's licences in order of name and is empty
-    without a notice. Rows that share an id share their notices.
+    without a notice. Most notices are found both as a passage and amid the text, so
+    ``n_notices`` takes the larger of the two counts for each licence. Rows that share
+    an id share their notices.
     """
-    found = license_notices(docs, notices, threshold).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"), F.count(F.lit(1)).alias("n_notices"), F.max("dice").alias("best_dice")
+    passages = license_notices(docs, notices, threshold).select("doc_id", "license", "dice", F.lit(1).alias("passage"))
+    enclosed = enclosed_notices(docs, notices, threshold).select("doc_id", "license", "dice", F.lit(0).alias("passage"))
+    counted = passages.unionByName(enclosed).groupBy("doc_id", "license").agg(
+        F.greatest(F.sum("passage"), F.sum(1 - F.col("passage"))).alias("n"), F.max("dice").alias("dice")
+    )
+    found = counted.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("license")).alias("licenses"), F.sum("n").alias("n_notices"), F.max("dice").alias("best_dice")
     )
     return narrow(docs, "doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
