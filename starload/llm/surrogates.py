@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that look alike and stay distinct.
 
 1. Patterns find e-mail addresses, phone, card and account numbers, IP addresses,
-   credentials and names after a title, with their place in the text.
+   credentials and names after a title, with their place in the text. The words of
+   these names are then looked up in the whole text, to find them without a title.
 2. Every distinct entity gets a surrogate drawn from a keyed hash. It has the
    type and format of the original: digits for digits, letters for letters of
    the same script, a valid card number for a valid one, a woman's name for a
@@ -48,6 +49,7 @@ TITLES = {
 }
 _WORD = r"[^\W\d_][^\W\d_'’\-]*(?:['’\-][^\W\d_]+)*"
 NAME = re.compile(rf"\b(?P<title>{'|'.join(TITLES)})\b\.?(?P<name>(?: {_WORD}){{1,3}})")
+POSSESSIVE = re.compile("(?<=.)['’][sS]$")
 # Syllables and endings of made-up names, by script: starts, vowels, then female, male and neutral endings.
 SYLLABLES = {
     "latin": ("b d f g k l m n p r s t v".split(), "a e i o u".split(), ["na", "ra", "lia"], ["n", "rd", "s"], ["ll", "m", "rt"]),
@@ -77,7 +79,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
 
     ``entity`` is the value without its formatting: digits only, lower case, no country
     code for North American numbers. Each word of a name is an entity, so a
-    family name alone has the surrogate it has in the full name.
+    family name alone has the surrogate it has in the full name, with a title or without.
     """
     found: list[tuple[int, int, str, str]] = []
     if "@" in text:
@@ -99,13 +101,20 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 found.append((m.start(), m.end(), kind, digits))
         found += [(m.start(), m.end(), "iban", m[0].replace(" ", "")) for m in IBAN.finditer(text)]
     if any(t in text for t in TITLES):
+        named: dict[str, str] = {}
         for m in NAME.finditer(text):
             words = [w for w in re.finditer(r"\S+", m["name"])]
             words = words[: next((i for i, w in enumerate(words) if not w[0][0].isupper()), len(words))]
             for i, w in enumerate(words):
                 role = "family" if i == len(words) - 1 else "given-" + TITLES[m["title"]]
-                at = m.start("name") + w.start()
-                found.append((at, at + len(w[0]), f"{role}-{script_of(w[0])}", w[0].lower()))
+                at, word = m.start("name") + w.start(), POSSESSIVE.sub("", w[0])
+                found.append((at, at + len(word), f"{role}-{script_of(word)}", word.lower()))
+                named.setdefault(word.lower(), found[-1][2])
+        if named:
+            again = "|".join(map(re.escape, sorted(named, key=len, reverse=True)))
+            for m in re.finditer(rf"(?<![^\W_])(?:{again})(?![^\W_])", text, re.IGNORECASE):
+                if m[0][0].isupper() and (kind := named.get(m[0].lower())):
+                    found.append((m.start(), m.end(), kind, m[0].lower()))
     kept: list[tuple[int, int, str, str]] = []
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if not kept or entity[0] >= kept[-1][1]:
