@@ -17,13 +17,17 @@ compared in the same way. All steps are Spark expressions.
 from __future__ import annotations
 
 import re
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.frames import narrow
 
-# Short notices that refer to a licence, by SPDX identifier where there is one.
+_GNU = ("{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+        "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+# Notices and file headers that refer to a licence, by SPDX identifier where there is one.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -45,10 +49,23 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0", _GNU.format("This program", ";", "General", ";", "2")),
+    ("LGPL-2.1", _GNU.format("This library", ";", "Lesser General", ";", "2.1")),
+    ("LGPL-3.0", _GNU.format("This program", ":", "Lesser General", ",", "3")),
+    ("LGPL-3.0", _GNU.format("This library", ":", "Lesser General", ",", "3")),
+    ("AGPL-3.0", _GNU.format("This program", ":", "Affero General", ",", "3")),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
 
+@cache
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Names and full texts of common licences, without copyright lines: the files of ``license_texts``."""
+    return tuple((path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
+
+
 def _words(text: str) -> list[str]:
     return re.sub(r"[\W_]+", " ", text.lower()).split()
 
@@ -112,8 +129,9 @@ def enclosed_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = No
 
     One row for every place where a template's first three words stand, if the words from
     there on reach ``threshold`` with a template that begins so; the most similar one is given.
+    Unless ``notices`` are given, full licence texts are templates too.
     """
-    templates = [(name, words, word_pairs(text)) for name, text in notices or NOTICES if len(words := _words(text)) > 2]
+    templates = [(name, words, word_pairs(text)) for name, text in notices or [*NOTICES, *license_texts()] if len(words := _words(text)) > 2]
     openers = sorted({" ".join(words[:3]) for _, words, _ in templates})
     known = F.array(*[
         F.struct(
