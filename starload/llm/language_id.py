@@ -7,8 +7,9 @@ into a few centroids, since one language may cover several kinds of text. A text
 gets the language of the centroid with the highest cosine; it is rejected when
 even that one is further away than nearly all texts the model was fitted on.
 
-The model is fitted on at most ``SAMPLE`` texts, picked by hash. It has
-``CENTROIDS`` vectors per language.
+The model is fitted on at most ``SAMPLE`` texts, shared out evenly over the languages
+and picked by hash in each; what a rare language leaves of its share goes to the
+others. It has ``CENTROIDS`` vectors per language.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.frames import narrow
@@ -85,11 +86,27 @@ def _cluster(vectors: np.ndarray, many: int) -> np.ndarray:
     return unit / np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
 
 
+def _sample_places(labelled: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts to fit on: the first of each language by hash, ``SAMPLE`` in all."""
+    lang = F.col("lang").cast("string")
+    counts = labelled.groupBy(lang.alias("_lang")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "_lang").limit(SAMPLE).collect()
+    shares, left = [], SAMPLE
+    for i, row in enumerate(reversed(counts)):  # rare languages first
+        quota = min(row.n, left // (len(counts) - i))
+        left -= quota
+        # Hashes below this share hold the quota with near certainty, so few rows are ranked.
+        shares.append((row._lang, quota, (quota + 6 * quota**0.5 + 10) / row.n))
+    quotas = F.broadcast(labelled.sparkSession.createDataFrame(shares, "_lang string, quota long, share double"))  # SAMPLE rows at most
+    mark = F.xxhash64("doc_id")
+    near = labelled.select("doc_id", lang.alias("_lang")).join(quotas, "_lang").where(F.shiftrightunsigned(mark, 11) / 2.0**53 < F.col("share"))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("_lang").orderBy(mark, "doc_id")))
+    return ranked.where("rank <= quota").select("doc_id")
+
+
 def fit(docs: DataFrame) -> LanguageModel | None:
     """The model of the labelled rows of ``docs`` (``doc_id, text, lang``); None if no text has a label and a letter."""
     labelled = narrow(docs, "doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    places = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = labelled.join(F.broadcast(places.distinct()), "doc_id", "left_semi")  # SAMPLE ids at most
+    sample = labelled.join(F.broadcast(_sample_places(labelled).distinct()), "doc_id", "left_semi")  # SAMPLE ids at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
