@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    language_id, licenses, line_dedup, mixing, packing, quality, simhash, surrogates, token_files, vector_join,
+    language_id, lexical_search, licenses, line_dedup, mixing, packing, quality, simhash, surrogates, token_files,
+    vector_join,
 )
 from starload.session import read_input, scratch_root, unique_name
 
@@ -80,3 +81,8 @@ def replaced_personal_data(spark: SparkSession, folder: str, secret: bytes = b"c
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents less the lines that repeat an earlier line of any document, exactly or nearly."""
     return line_dedup.remove_repeated_lines(read_input(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to find leaked test passages."""
+    return lexical_search.search(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark"), k=10)
