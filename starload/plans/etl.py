@@ -7,7 +7,7 @@ maximum). Each load and insert is its own Spark job and commits alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import row_counts
@@ -19,8 +19,9 @@ from starload.operators.star import (
 from starload.plans.tables import Warehouse, append_rows, write_load
 from starload.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starload.session import scratch_root, unique_name
-from starload.sources.convert import check_records, fail_on_issues, rejected_rows
+from starload.sources.convert import check_records, fail_on_issues, issue_rows, rejected_rows
 from starload.sources.extract import extract_members
+from starload.sources.files import number_lines
 from starload.sources.records import scan_log_records, scan_song_documents, spread
 
 
@@ -51,7 +52,9 @@ def checked_songs(documents: DataFrame) -> DataFrame:
 
 
 def event_rejects(lines: DataFrame, keys: list[str], epoch_millis: bool = False, spec: TableSpec = STAGING_EVENTS):
-    """Rejects of the log records, one row per blocked (record, column)."""
+    """Rejects of the log records, one row per blocked (record, column), with line numbers."""
+    if "part_start" in lines.columns:
+        lines = number_lines(lines)
     return rejected_rows(
         _event_text(lines, keys), spec, ["file", "line_no", "raw"], F.localtimestamp(),
         ("ts",) if epoch_millis else (),
@@ -116,6 +119,32 @@ def stage_events(
           lambda: event_rejects(lines, keys, epoch_millis, spec), load_id)
 
 
+def quarantine_events(warehouse: Warehouse, lines: DataFrame, keys: list[str], load_id: str | None = None) -> DataFrame:
+    """Stage every log record without a fault and set the others aside; returns this load's faults.
+
+    The records are parsed and checked once. Faults are appended to ``load_errors``, one row
+    for each blocked (record, column); a record with any fault isn't staged.
+    """
+    if "part_start" in lines.columns:
+        lines = number_lines(lines)
+    clean = F.size("issues") == 0
+    checked = checked_events(lines, keys).withColumn("clean", clean).withColumn("raw", F.when(~F.col("clean"), F.col("raw")))
+    path = f"{warehouse.location}/{unique_name('checked_events')}"
+    checked.write.partitionBy("clean").parquet(path)
+    stored = warehouse.spark.read.schema(checked.schema).parquet(path)
+    faults = issue_rows(stored.where(~F.col("clean")), STAGING_EVENTS, _now(warehouse))
+    record_rejects(warehouse, faults)
+    good = stored.where("clean").select(*STAGING_EVENTS.names)
+    write_load(good, warehouse, STAGING_EVENTS.name, load_id or unique_name("load"))
+    return faults
+
+
+def _now(warehouse: Warehouse) -> Column:
+    # As text: the time is fixed for this load, and no zone is applied on the way.
+    text = warehouse.spark.range(1).select(F.localtimestamp().cast("string")).first()[0]
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def stage_songs(warehouse: Warehouse, documents: DataFrame, load_id: str | None = None) -> None:
     """Append every song object to ``staging_songs`` by key name, all or nothing; ``load_id`` as for events."""
     _load(warehouse, checked_songs(documents), STAGING_SONGS, ["file"], lambda: song_rejects(documents), load_id)

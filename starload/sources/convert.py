@@ -137,14 +137,19 @@ def rejected_rows(
     load_time: Column,
     epoch_millis: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per blocked (record, column) in the rejects layout.
+    """One row per blocked (record, column) in the rejects layout."""
+    return issue_rows(check_records(text, spec, keep, epoch_millis), spec, load_time)
 
-    Only records with an issue leave the check, one row for each.
+
+def issue_rows(checked: DataFrame, spec: TableSpec, load_time: Column) -> DataFrame:
+    """The issues of :func:`check_records` in the rejects layout, one row each.
+
+    The outer explode keeps records without an issue for a moment: for an inner one, the
+    optimizer would first filter on the whole issue list and repeat the parse for every part of it.
     """
-    line_no = F.col("line_no") if "line_no" in keep else F.lit(None)
-    checked = check_records(text, spec, keep, epoch_millis)
-    found = checked.select("file", line_no.cast("int").alias("line_no"), "raw", F.explode("issues").alias("issue"))
-    return found.select(
+    line_no = F.col("line_no") if "line_no" in checked.columns else F.lit(None)
+    found = checked.select("file", line_no.cast("int").alias("line_no"), "raw", F.explode_outer("issues").alias("issue"))
+    return found.where(F.col("issue").isNotNull()).select(
         load_time.alias("load_time"), F.lit(spec.name).alias("table_name"), "file", "line_no",
         F.col("issue.column_name").alias("column_name"), "raw", F.col("issue.reason").alias("reason"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.sources.records import scan_log_records, scan_song_documents
@@ -38,31 +38,54 @@ def _batched_listing(spark: SparkSession):
         conf.set(_LISTING, before)
 
 
-def read_log_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Lines of every file under ``path``: ``file, line_no, raw``.
+def log_lines(text: DataFrame) -> DataFrame:
+    """Lines that a text reader gives, as ``file, line_no, raw, part_start``.
 
-    The default is the splittable line reader, which cannot know line numbers,
-    so ``line_no`` is null. ``numbered=True`` reads each file whole and numbers
-    its lines from 1; use it for daily files of bounded size.
+    ``line_no`` is null: tasks share a large file and don't know what stands before their
+    part of it. ``part_start`` is the part's first byte, from which :func:`number_lines`
+    finds the numbers when they are needed.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if not numbered:
-        with _batched_listing(spark):
-            lines = reader.text(path)
-        return lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.col("value").alias("raw"),
-        )
+    return text.select(
+        F.col("_metadata.file_path").alias("file"), F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("raw"), F.col("_metadata.file_block_start").alias("part_start"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Fill ``line_no``, from 1 in each file, for lines as :func:`log_lines` gives them.
+
+    A part's lines are counted once more, and the parts before it add up to its offset.
+    That table has one row for each part of a file (128 MB of text by default), so it
+    is small enough to send to every task, and the text itself is never shuffled.
+    """
+    placed = lines.drop("line_no").withColumn("_place", F.monotonically_increasing_id())
+    parts = placed.groupBy("file", "part_start").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file").orderBy("part_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("file", "part_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    line_no = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return placed.join(F.broadcast(offsets), ["file", "part_start"]).select("file", line_no.alias("line_no"), "raw")
+
+
+def read_log_files(spark: SparkSession, path: str | list[str], numbered: bool = False) -> DataFrame:
+    """Lines of every file under ``path``, as :func:`log_lines` gives them; ``numbered`` fills ``line_no``.
+
+    Numbers cost a second read, and failed loads number their rejected records by
+    themselves, so most loads do without. A line ends only at a line feed.
+    """
+    with _batched_listing(spark):
+        text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    lines = log_lines(text)
+    return number_lines(lines) if numbered else lines
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` paths under ``path``, without reading any content."""
     with _batched_listing(spark):
-        whole = reader.text(path, wholetext=True)
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n|\r")
-    return whole.select(
-        F.col("_metadata.file_path").alias("file"), F.posexplode(lines).alias("pos", "raw")
-    ).select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "raw")
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return found.select(F.col("_metadata.file_path").alias("file"))
 
 
-def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+def read_document_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Whole text of every file under ``path``: ``file, body``."""
     with _batched_listing(spark):
         whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)

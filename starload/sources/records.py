@@ -12,7 +12,7 @@ Both functions take DataFrames shaped like the delivered files
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string literal, escapes included. Possessive quantifiers keep the
@@ -43,15 +43,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
+def record_text(raw: str) -> Column:
+    """A line without the white space around its record."""
+    return F.regexp_replace(F.col(raw), r"^\s+|\s+$", "")
+
+
 def scan_log_records(lines: DataFrame) -> DataFrame:
     """One row per event record: ``file, line_no, raw``.
 
     A trailing CR and surrounding blanks are removed; a line left empty is not
     a record. Repeated lines stay repeated records.
     """
-    raw = F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")
     return (
-        lines.select("file", F.col("line_no").cast("int").alias("line_no"), raw.alias("raw"))
+        lines.select("file", F.col("line_no").cast("int").alias("line_no"), record_text("raw").alias("raw"))
         .where(F.col("raw") != "")
     )
 
