@@ -448,7 +448,7 @@ UNION ALL SELECT 'times', 'month', 0 UNION ALL SELECT 'times', 'year', 0 UNION A
 """
 
 # Staged records of the raw delivery: trimmed lines, and top-level objects of each document.
-_STAGED = r"""
+STAGED_RECORDS_SQL = r"""
 WITH rec AS (
   SELECT trim(raw, E' \t\r\n') AS r FROM log_lines WHERE trim(raw, E' \t\r\n') <> ''
 ), ev AS (
@@ -490,8 +490,8 @@ UNION ALL SELECT 'artists', (SELECT count(*) FROM (
 UNION ALL SELECT 'times', (SELECT count(*) FROM (SELECT DISTINCT ts // 1000 FROM ev WHERE ts IS NOT NULL))
 """
 
-RUN_ETL_SQL = _STAGED + _RAW_COUNTS
-RERUN_ETL_SQL = _STAGED + f"SELECT table_name, 2 * n AS n FROM ({_RAW_COUNTS})"
+RUN_ETL_SQL = STAGED_RECORDS_SQL + _RAW_COUNTS
+RERUN_ETL_SQL = STAGED_RECORDS_SQL + f"SELECT table_name, 2 * n AS n FROM ({_RAW_COUNTS})"
 
 _WIDTH_SOURCES = {
     "staging_events": "listen_events",

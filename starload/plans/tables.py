@@ -15,6 +15,10 @@ Layouts:
 * the three small dimensions are written range-partitioned and sorted on
   their key, and their size is recorded so the planner can broadcast them to
   every task while they stay under its threshold.
+
+A warehouse made with ``daily=True`` keeps ``songplays`` in one partition per day instead
+of buckets, in files of a size that follows the data. Rows can then be corrected by
+rewriting only their days (:func:`replace_songplays`).
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ REJECTS_COLUMNS = (
 
 
 LOAD_ID = "load_id"
+PLAY_DATE = "play_date"
 
 
 class Warehouse:
@@ -44,12 +49,14 @@ class Warehouse:
         database: str | None = None,
         location: str | None = None,
         buckets: int | None = None,
+        daily: bool = False,
     ):
         self.spark = spark
         self.database = database or unique_name("starload")
         root = location or scratch_root(spark)
         self.location = f"{root.rstrip('/')}/{self.database}.db"
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.daily = daily
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
 
     def name(self, table: str) -> str:
@@ -64,23 +71,29 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
 
     def table(self, table: str) -> DataFrame:
-        """The declared columns of ``table``, without the one that tells loads apart."""
-        return self.spark.table(self.name(table)).drop(LOAD_ID)
+        """The declared columns of ``table``, without those that only name its partitions."""
+        return self.spark.table(self.name(table)).drop(LOAD_ID, PLAY_DATE)
 
     def tables(self, names=None) -> dict[str, DataFrame]:
         names = names or [t.name for t in ALL_TABLES]
         return {n: self.table(n) for n in names}
 
+    def by_day(self, spec: TableSpec) -> bool:
+        return self.daily and spec is SPECS["songplays"]
+
     def create_table(self, spec: TableSpec) -> None:
-        layout = "" if spec.sort_key else f" PARTITIONED BY ({LOAD_ID})"
-        if spec.bucketed:
+        extra = layout = ""
+        if self.by_day(spec):
+            extra, layout = f", {PLAY_DATE} DATE", f" PARTITIONED BY ({PLAY_DATE})"
+        elif spec.bucketed:
             layout = (
                 f" CLUSTERED BY ({spec.sort_key}) SORTED BY ({spec.sort_key})"
                 f" INTO {self.buckets} BUCKETS"
             )
+        elif not spec.sort_key:
+            extra, layout = f", {LOAD_ID} STRING", f" PARTITIONED BY ({LOAD_ID})"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}"
-            f"{'' if spec.sort_key else f', {LOAD_ID} STRING'}) USING parquet{layout}"
+            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}{extra}) USING parquet{layout}"
         )
 
     def create_tables(self) -> None:
@@ -100,25 +113,58 @@ class Warehouse:
         self.create_tables()
 
 
-def append_rows(df: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Append ``df`` to ``table`` by column position, after the table's checks."""
-    spec = SPECS[table]
+def _checked(df: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """``df`` by column position as rows of ``spec``, with the table's checks, dealt out as its layout asks."""
     if len(df.columns) != len(spec.columns):
-        raise ValueError(f"{table} has {len(spec.columns)} columns, the rows have {len(df.columns)}")
+        raise ValueError(f"{spec.name} has {len(spec.columns)} columns, the rows have {len(df.columns)}")
     typed = df.select(
         *[F.col(f"`{src}`").cast(spec.spark_type(dst)).alias(dst) for src, dst in zip(df.columns, spec.names)]
     )
     checked = enforce_widths(enforce_not_null(typed, spec), spec)
+    if warehouse.by_day(spec):
+        # Adaptive execution joins small days and splits large ones into files of the advisory size.
+        dated = checked.withColumn(PLAY_DATE, F.to_date(spec.sort_key)).hint("rebalance", F.col(PLAY_DATE))
+        return dated.sortWithinPartitions(PLAY_DATE, spec.sort_key)
     if spec.bucketed:
-        checked = checked.repartition(warehouse.buckets, spec.sort_key)
-    elif spec.sort_key:
-        checked = checked.repartitionByRange(spec.sort_key).sortWithinPartitions(spec.sort_key)
-    checked.write.insertInto(warehouse.name(table), overwrite=False)
+        return checked.repartition(warehouse.buckets, spec.sort_key)
+    if spec.sort_key:
+        return checked.repartitionByRange(spec.sort_key).sortWithinPartitions(spec.sort_key)
+    return checked
+
+
+def append_rows(df: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Append ``df`` to ``table`` by column position, after the table's checks."""
+    spec = SPECS[table]
+    _checked(df, warehouse, spec).write.insertInto(warehouse.name(table), overwrite=False)
     if spec.sort_key and not spec.bucketed:
         warehouse.spark.sql(f"ANALYZE TABLE {warehouse.name(table)} COMPUTE STATISTICS NOSCAN")
     warehouse.refresh(table)
 
 
+def replace_songplays(warehouse: Warehouse, gone: DataFrame, added: DataFrame) -> None:
+    """Take the rows ``gone`` (by ``songplay_id``) out of ``songplays`` and put ``added`` in.
+
+    Only the days that lose a row are rewritten, which needs a warehouse with ``daily=True``;
+    other new rows are appended. Both inputs must not be recomputed from the table itself
+    once it changes: checkpoint them first.
+    """
+    table, name, day = "songplays", warehouse.name("songplays"), F.to_date("start_time")
+    days = [r[0] for r in gone.select(day).distinct().collect()]
+    if not days:
+        return append_rows(added, warehouse, table)
+    if not warehouse.daily:
+        raise ValueError("rows can only be taken back from a warehouse with daily=True")
+    kept = warehouse.spark.table(name).where(F.col(PLAY_DATE).isin(days)).drop(PLAY_DATE)
+    kept = kept.join(gone.select("songplay_id"), "songplay_id", "left_anti")
+    rows = kept.unionByName(added.where(day.isin(days)))
+    left = {r[0] for r in rows.select(day).distinct().collect()}
+    append_rows(added.where(~day.isin(days)), warehouse, table)
+    overwrite_partitions(_checked(rows, warehouse, SPECS[table]), name)
+    for empty in set(days) - left:
+        warehouse.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PLAY_DATE} = DATE '{empty}')")
+    warehouse.refresh(table)
+
+
 def write_load(df: DataFrame, warehouse: Warehouse, table: str, load_id: str) -> None:
     """Put the rows of one load into staging table ``table``; the same ``load_id`` again replaces them."""
     overwrite_partitions(df.withColumn(LOAD_ID, F.lit(load_id)), warehouse.name(table))
