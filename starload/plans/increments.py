@@ -29,6 +29,7 @@ from starload.plans import etl
 from starload.plans.tables import LOAD_ID, Warehouse, append_rows, replace_songplays
 from starload.schemas import SONGPLAYS
 from starload.session import scratch_root, unique_name
+from starload.sources.files import list_files, read_document_files, read_log_files
 
 # What a play tells about itself, without the ids that the catalogue adds.
 PLAY = [c for c in PLAY_TUPLE if c not in ("song_id", "artist_id")]
@@ -51,8 +52,7 @@ def _loads(warehouse: Warehouse, table: str) -> DataFrame:
 def unstaged(warehouse: Warehouse, table: str, files: DataFrame) -> DataFrame:
     """The rows of ``files`` whose ``file`` has not been staged into ``table``.
 
-    Works on file contents as well as on a mere list of paths, such as
-    :func:`starload.sources.files.list_files` gives without reading any file.
+    Works on file contents as well as on the list of :func:`starload.sources.files.list_files`.
     """
     # Read by name: the listing also has the load ids, which Warehouse.table leaves out.
     known = warehouse.spark.table(warehouse.name("staged_files")).where(F.col("table_name") == table)
@@ -115,12 +115,32 @@ def _update_songplays(warehouse: Warehouse, new_events: DataFrame, new_songs: Da
     replace_songplays(warehouse, gone, added)
 
 
-def run_incremental(warehouse: Warehouse, lines: DataFrame, keys: list[str], documents: DataFrame) -> None:
+def run_incremental(
+    warehouse: Warehouse, lines: DataFrame | None, keys: list[str], documents: DataFrame | None
+) -> None:
     """Stage the new files among ``lines`` and ``documents`` and bring the star up to date.
 
-    The warehouse keeps its plays by day (``daily=True``), as rows may have to be taken back.
+    Either may be None, for a delivery without such files. The warehouse keeps its plays by
+    day (``daily=True``), as rows may have to be taken back.
     """
     create_records(warehouse)
-    _stage_new(warehouse, "staging_events", lines, lambda new, load: etl.stage_events(warehouse, new, keys, load_id=load))
-    _stage_new(warehouse, "staging_songs", documents, lambda new, load: etl.stage_songs(warehouse, new, load_id=load))
+    if lines is not None:
+        _stage_new(warehouse, "staging_events", lines, lambda new, load: etl.stage_events(warehouse, new, keys, load_id=load))
+    if documents is not None:
+        _stage_new(warehouse, "staging_songs", documents, lambda new, load: etl.stage_songs(warehouse, new, load_id=load))
     update_star(warehouse)
+
+
+def run_incremental_folders(warehouse: Warehouse, log_path: str, keys: list[str], song_path: str) -> None:
+    """:func:`run_incremental` for the folders that deliveries land in; files staged earlier are not opened."""
+    create_records(warehouse)
+
+    def read_new(table: str, folder: str, read) -> DataFrame | None:
+        # The paths of one delivery pass through the driver, where Spark's readers need them anyway.
+        paths = [r.path for r in unstaged(warehouse, table, list_files(warehouse.spark, folder)).collect()]
+        return read(warehouse.spark, paths) if paths else None
+
+    run_incremental(
+        warehouse, read_new("staging_events", log_path, read_log_files), keys,
+        read_new("staging_songs", song_path, read_document_files),
+    )

@@ -79,10 +79,10 @@ def read_log_files(spark: SparkSession, path: str | list[str], numbered: bool =
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` paths under ``path``, without reading any content."""
+    """Every file under ``path``, without opening any: ``file`` as the readers name it, and its plain ``path``."""
     with _batched_listing(spark):
         found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return found.select(F.col("_metadata.file_path").alias("file"))
+    return found.select(F.col("_metadata.file_path").alias("file"), "path")
 
 
 def read_document_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
