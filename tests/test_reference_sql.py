@@ -2,7 +2,7 @@
 
 import pytest
 
-from starload.jobs import loading, reports, star
+from starload.jobs import loading, reports, resolved, star, suggestions
 from tests.conftest import bag, duck
 
 CASES = {
@@ -42,6 +42,8 @@ CASES = {
     "upgrades_by_day": (reports.upgrades_by_day, reports.UPGRADES_BY_DAY_SQL),
     "upsert_users": (reports.upsert_users, reports.UPSERT_USERS_SQL),
     "artist_identity_groups": (reports.artist_identity_groups, reports.ARTIST_IDENTITY_GROUPS_SQL),
+    "artist_dimension_resolved": (resolved.artist_dimension_resolved, resolved.ARTIST_DIMENSION_RESOLVED_SQL),
+    "related_songs": (suggestions.related_songs, suggestions.RELATED_SONGS_SQL),
     "top_songs": (reports.top_songs, reports.TOP_SONGS_SQL),
     "top_artists": (reports.top_artists, reports.TOP_ARTISTS_SQL),
     "artist_reach": (reports.artist_reach, reports.ARTIST_REACH_SQL),
