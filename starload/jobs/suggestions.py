@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starload.operators import suggestions
-from starload.session import read_input
+from starload.jobs.star import inputs
+from starload.operators import churn, star, suggestions
+from starload.session import read_input, scratch_root
+
+# Models learn from what happened before this time: 2018-11-21 00:00 UTC.
+LEARN_BEFORE_MS = 1542758400000
 
 
 def related_songs(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +18,20 @@ def related_songs(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.related_songs(read_input(spark, folder, "listen_events"))
 
 
+def recommend_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten songs for every listener, none heard before, learned from plays before a cut."""
+    events, songs = inputs(spark, folder)
+    scratch_root(spark)
+    plays = star.songplay_tuples(events.where(F.col("ts") < LEARN_BEFORE_MS), songs)
+    return suggestions.recommend_songs(plays.select("user_id", "song_id").dropna())
+
+
+def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listener's risk of cancelling after a cut, from what they did before it."""
+    scratch_root(spark)
+    return churn.churn_scores(read_input(spark, folder, "listen_events"), LEARN_BEFORE_MS)
+
+
 # Reference SQL (DuckDB) over the input tables, as views named after them -----
 
 RELATED_SONGS_SQL = """
