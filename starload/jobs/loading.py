@@ -23,9 +23,9 @@ from starload.plans import etl
 from starload.plans.tables import Warehouse, append_rows as append_to, write_colocated as colocate
 from starload.plans.tables import clear_table as truncate, copy_table as ctas, write_replicated as replicate
 from starload.plans.tables import scan_table as scan
-from starload.schemas import ALL_TABLES, STAGING_EVENTS, STAR_TABLES
+from starload.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from starload.session import read_input, unique_name
-from starload.sources import extract, records
+from starload.sources import extract, profile, records
 
 SAMPLE_EVENTS = replace(
     STAGING_EVENTS,
@@ -96,6 +96,11 @@ def late_log_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def profile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key of both raw deliveries with the kinds of its values."""
+    return profile.profile_deliveries(*_raw(spark, folder))
+
+
 # Staging --------------------------------------------------------------------
 
 def stage_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +340,26 @@ SELECT file, file_date, count(*) AS records, count(*) FILTER (WHERE ts_date < fi
 FROM rec GROUP BY file, file_date
 """
 
+# Records of both deliveries are valid JSON objects here, and so are all documents.
+PROFILE_DELIVERIES_SQL = f"""
+WITH records AS (
+  SELECT 'log_data' AS delivery, file, trim(raw, E' \\t\\r\\n') AS raw FROM log_lines WHERE trim(raw, E' \\t\\r\\n') <> ''
+  UNION ALL SELECT 'song_data', file, unnest(regexp_extract_all(body, '{_DOC_OBJECT}')) FROM song_docs
+), staged AS (
+  SELECT 'log_data' AS delivery, regexp_extract(unnest(json_extract_string(body, '$.jsonpaths[*]')), '[A-Za-z]+') AS key FROM log_jsonpaths
+  UNION ALL SELECT 'song_data', unnest(string_split('{" ".join(STAGING_SONGS.names)}', ' '))
+), present AS (
+  SELECT delivery, file, raw, key, json_type(raw, '$."' || key || '"') AS type FROM (SELECT *, unnest(json_keys(raw)) AS key FROM records)
+), kinds AS (
+  SELECT delivery, key, file, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS kind FROM present
+  UNION ALL SELECT r.delivery, s.key, r.file, 'missing' FROM records r JOIN staged s USING (delivery)
+  WHERE NOT list_contains(json_keys(r.raw), s.key)
+)
+SELECT delivery, key, kind, count(*) AS records, min(file) AS first_file, (delivery, key) IN (SELECT (delivery, key) FROM staged) AS staged
+FROM kinds GROUP BY delivery, key, kind
+"""
+
 SCAN_TABLE_SQL = "SELECT * FROM listen_events"
 COPY_TABLE_SQL = "SELECT * FROM song_catalogue"
 CLEAR_TABLE_SQL = "SELECT CAST(0 AS BIGINT) AS n, 10 AS column_count"

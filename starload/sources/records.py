@@ -60,6 +60,11 @@ def scan_log_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def song_pieces(body: str) -> Column:
+    """The top-level objects of a document in order, and last whatever is no object."""
+    return F.regexp_extract_all(F.col(body), F.lit(_PIECE_PATTERN), F.lit(0))
+
+
 def scan_song_documents(documents: DataFrame) -> DataFrame:
     """One row per top-level object of each document: ``file, raw``.
 
@@ -68,18 +73,18 @@ def scan_song_documents(documents: DataFrame) -> DataFrame:
     becomes one trailing piece that later fails to parse, so no content is
     dropped silently.
     """
-    pieces = F.regexp_extract_all(F.col("body"), F.lit(_PIECE_PATTERN), F.lit(0))
-    return documents.select("file", F.explode(pieces).alias("raw"))
+    return documents.select("file", F.explode(song_pieces("body")).alias("raw"))
 
 
-def is_single_object(raw: str = "raw"):
+def is_single_object(raw: Column | str = "raw") -> Column:
     """True when the text is exactly one JSON object and nothing else.
 
     The text is read as the first element of an array whose second element is the
     text's own hash. Anything glued to the object, a closing bracket included,
     moves or hides the hash, so only a single valid object leaves it in second place.
     """
-    text, mark = F.col(raw), F.sha1(F.col(raw))
+    text = F.col(raw) if isinstance(raw, str) else raw
+    mark = F.sha1(text)
     read = F.from_json(
         F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"}
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starload.jobs import loading, reports, resolved, star, suggestions
+from starload.jobs import loading, playback, reports, resolved, star, suggestions
 from tests.conftest import bag, duck
 
 CASES = {
@@ -43,6 +43,10 @@ CASES = {
     "upsert_users": (reports.upsert_users, reports.UPSERT_USERS_SQL),
     "artist_identity_groups": (reports.artist_identity_groups, reports.ARTIST_IDENTITY_GROUPS_SQL),
     "artist_dimension_resolved": (resolved.artist_dimension_resolved, resolved.ARTIST_DIMENSION_RESOLVED_SQL),
+    "artist_payouts": (playback.artist_payouts, playback.ARTIST_PAYOUTS_SQL),
+    "peak_concurrent_plays": (playback.peak_concurrent_plays, playback.PEAK_CONCURRENT_PLAYS_SQL),
+    "song_skips": (playback.song_skips, playback.SONG_SKIPS_SQL),
+    "profile_deliveries": (loading.profile_deliveries, loading.PROFILE_DELIVERIES_SQL),
     "related_songs": (suggestions.related_songs, suggestions.RELATED_SONGS_SQL),
     "top_songs": (reports.top_songs, reports.TOP_SONGS_SQL),
     "top_artists": (reports.top_artists, reports.TOP_ARTISTS_SQL),
