@@ -16,7 +16,7 @@ from starload.functions.timeparts import start_time
 from starload.operators.star import (
     PLAY_TUPLE, build_artists, build_songs, build_times, build_users, filter_plays, songplay_tuples,
 )
-from starload.plans.tables import Warehouse, append_rows, write_load
+from starload.plans.tables import LOAD_ID, Warehouse, append_rows, write_load
 from starload.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from starload.session import scratch_root, unique_name
 from starload.sources.convert import check_records, fail_on_issues, issue_rows, rejected_rows
@@ -99,8 +99,9 @@ def explain_failure(warehouse: Warehouse, rejects: DataFrame, what: str, cause:
 
 
 def _load(warehouse: Warehouse, checked: DataFrame, spec: TableSpec, where: list[str], rejects, load_id: str | None = None) -> None:
+    keep = tuple(c for c in checked.columns if c == LOAD_ID)
     try:
-        write_load(fail_on_issues(checked, spec, where), warehouse, spec.name, load_id or unique_name("load"))
+        write_load(fail_on_issues(checked, spec, where, keep), warehouse, spec.name, load_id or unique_name("load"))
     except Exception as exc:
         explain_failure(warehouse, rejects(), spec.name, exc)
         raise
@@ -119,6 +120,17 @@ def stage_events(
           lambda: event_rejects(lines, keys, epoch_millis, spec), load_id)
 
 
+def file_load(file: str = "file") -> Column:
+    """The load that holds the rows of one log file, if each file is a load of its own."""
+    return F.concat(F.lit("file_"), F.md5(file))
+
+
+def stage_event_files(warehouse: Warehouse, lines: DataFrame, keys: list[str]) -> None:
+    """:func:`stage_events` with each file as a load of its own: a file that arrives again replaces its old rows."""
+    checked = checked_events(lines, keys).withColumn(LOAD_ID, file_load()).hint("rebalance", F.col(LOAD_ID))
+    _load(warehouse, checked, STAGING_EVENTS, ["file", "line_no"], lambda: event_rejects(lines, keys))
+
+
 def quarantine_events(warehouse: Warehouse, lines: DataFrame, keys: list[str], load_id: str | None = None) -> DataFrame:
     """Stage every log record without a fault and set the others aside; returns this load's faults.
 
@@ -188,7 +200,7 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -
     bounds = time_range(filter_plays(events).select(start_time("ts").alias("start_time")), "start_time")
     if bounds is None:
         return
-    stored = warehouse.table("songplays").where(F.col("start_time").between(*bounds)).select(*PLAY_TUPLE)
+    stored = warehouse.between("songplays", *bounds).select(*PLAY_TUPLE)
     cond = [tuples[c].eqNullSafe(stored[c]) for c in PLAY_TUPLE]
     append_songplays(warehouse, tuples.join(stored, cond, "left_anti"))
 

@@ -26,7 +26,7 @@ from starload.operators.star import (
     PLAY_TUPLE, build_artists, build_songs, build_times, build_users, filter_plays, songplay_tuples,
 )
 from starload.plans import etl
-from starload.plans.tables import LOAD_ID, Warehouse, append_rows, replace_songplays
+from starload.plans.tables import LOAD_ID, Warehouse, append_rows, replace_rows
 from starload.schemas import SONGPLAYS
 from starload.session import scratch_root, unique_name
 from starload.sources.files import list_files, read_document_files, read_log_files
@@ -93,26 +93,38 @@ def update_star(warehouse: Warehouse) -> None:
     warehouse.refresh("star_loads")
 
 
-def _same_rows(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
+def same_rows(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
     """Semi or anti join on ``columns``, where nulls are equal."""
     other = right.select(*[F.col(c).alias(f"_{c}") for c in columns])
     return left.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], how)
 
 
+def timed_plays(events: DataFrame) -> DataFrame:
+    return filter_plays(events).withColumn("start_time", start_time("ts"))
+
+
 def _update_songplays(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
-    """Make ``songplays`` hold what all staged rows give, matching earlier plays again only where a new song asks for it."""
-    scratch_root(warehouse.spark)
-    plays = filter_plays(warehouse.table("staging_events")).withColumn("start_time", start_time("ts"))
+    """Add the plays of new events, and match earlier plays again where a new song asks for it."""
     late = new_songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
-    changed = plays.join(late, ["song", "artist"], "left_semi").select(*PLAY).distinct().checkpoint()
-    again = _same_rows(plays, changed, PLAY, "left_semi").drop("start_time")
+    changed = timed_plays(warehouse.table("staging_events")).join(late, ["song", "artist"], "left_semi")
+    rematch_plays(warehouse, changed, new_events)
+
+
+def rematch_plays(warehouse: Warehouse, changed: DataFrame, new_events: DataFrame) -> None:
+    """Make ``songplays`` hold what staging gives for the plays ``changed`` and for ``new_events``.
+
+    Rows of changed plays that nothing in staging gives any more go. All other rows stay, with their ids.
+    """
+    scratch_root(warehouse.spark)
+    changed = changed.select(*PLAY).distinct().checkpoint()
+    again = same_rows(timed_plays(warehouse.table("staging_events")), changed, PLAY, "left_semi").drop("start_time")
     fresh = filter_plays(new_events).select(*again.columns)
     due = songplay_tuples(again.unionByName(fresh), warehouse.table("staging_songs")).checkpoint()
     stored = warehouse.table("songplays")
-    gone = _same_rows(_same_rows(stored, changed, PLAY, "left_semi"), due, PLAY_TUPLE, "left_anti").checkpoint()
+    gone = same_rows(same_rows(stored, changed, PLAY, "left_semi"), due, PLAY_TUPLE, "left_anti").checkpoint()
     missing = due.subtract(stored.select(*PLAY_TUPLE))
     added = assign_identity(missing, "songplay_id", start=next_id(stored, "songplay_id")).select(*SONGPLAYS.names)
-    replace_songplays(warehouse, gone, added)
+    replace_rows(warehouse, "songplays", gone, added.checkpoint())
 
 
 def run_incremental(

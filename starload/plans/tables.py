@@ -16,14 +16,17 @@ Layouts:
   their key, and their size is recorded so the planner can broadcast them to
   every task while they stay under its threshold.
 
-A warehouse made with ``daily=True`` keeps ``songplays`` in one partition per day instead
-of buckets, in files of a size that follows the data. Rows can then be corrected by
-rewriting only their days (:func:`replace_songplays`).
+A warehouse made with ``daily=True`` keeps ``songplays`` and ``times`` in one partition per day
+instead of buckets, in files of a size that follows the data. Rows can then be corrected by
+rewriting only their days (:func:`replace_rows`), and many small appends be
+joined (:func:`starload.plans.compaction.compact_days`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import enforce_not_null, enforce_widths
@@ -39,6 +42,10 @@ REJECTS_COLUMNS = (
 LOAD_ID = "load_id"
 PLAY_DATE = "play_date"
 
+# Buckets of a table that is created before its rows are known; larger stars keep their rows by day.
+BUCKETS = 16
+ROWS_PER_BUCKET = 5_000_000
+
 
 class Warehouse:
     """A database holding the staging, star and rejects tables."""
@@ -48,14 +55,14 @@ class Warehouse:
         spark: SparkSession,
         database: str | None = None,
         location: str | None = None,
-        buckets: int | None = None,
+        buckets: int = BUCKETS,
         daily: bool = False,
     ):
         self.spark = spark
         self.database = database or unique_name("starload")
         root = location or scratch_root(spark)
         self.location = f"{root.rstrip('/')}/{self.database}.db"
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
         self.daily = daily
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
 
@@ -79,13 +86,21 @@ class Warehouse:
         return {n: self.table(n) for n in names}
 
     def by_day(self, spec: TableSpec) -> bool:
-        return self.daily and spec is SPECS["songplays"]
+        return self.daily and spec.bucketed
+
+    def between(self, table: str, low: Column, high: Column) -> DataFrame:
+        """The rows of a table by day or by bucket whose sort key lies in a range; other days aren't read."""
+        spec = SPECS[table]
+        rows = self.spark.table(self.name(table)).where(F.col(spec.sort_key).between(low, high))
+        if self.by_day(spec):
+            rows = rows.where(F.col(PLAY_DATE).between(F.to_date(low), F.to_date(high)))
+        return rows.drop(PLAY_DATE)
 
     def create_table(self, spec: TableSpec) -> None:
-        extra = layout = ""
         if self.by_day(spec):
-            extra, layout = f", {PLAY_DATE} DATE", f" PARTITIONED BY ({PLAY_DATE})"
-        elif spec.bucketed:
+            return create_listed_table(self.spark, self.name(spec.name), spec.ddl_columns(), f"{PLAY_DATE} DATE")
+        extra = layout = ""
+        if spec.bucketed:
             layout = (
                 f" CLUSTERED BY ({spec.sort_key}) SORTED BY ({spec.sort_key})"
                 f" INTO {self.buckets} BUCKETS"
@@ -113,6 +128,35 @@ class Warehouse:
         self.create_tables()
 
 
+def create_listed_table(spark: SparkSession, name: str, columns: str, partition: str) -> None:
+    """Create a Parquet table whose partitions are simply the folders below it.
+
+    The catalog doesn't list them one by one, so a change of the table's location switches all
+    of them in one step (:func:`switch_files`).
+    """
+    key = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {partition}) USING parquet PARTITIONED BY ({partition.split()[0]})"
+        )
+    finally:
+        spark.conf.set(key, before)
+
+
+def switch_files(rows: DataFrame, warehouse: Warehouse, table: str, partition: str) -> None:
+    """Write ``rows`` to a new folder and make it the table's: readers see all old rows or all new ones.
+
+    For tables of :func:`create_listed_table`. Nothing may write to the table meanwhile. The old
+    folder stays, for queries that still read it.
+    """
+    path = f"{warehouse.location}/{unique_name(table)}"
+    rows.write.partitionBy(partition).parquet(path)
+    warehouse.spark.sql(f"ALTER TABLE {warehouse.name(table)} SET LOCATION '{path}'")
+    warehouse.refresh(table)
+
+
 def _checked(df: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """``df`` by column position as rows of ``spec``, with the table's checks, dealt out as its layout asks."""
     if len(df.columns) != len(spec.columns):
@@ -141,36 +185,55 @@ def append_rows(df: DataFrame, warehouse: Warehouse, table: str) -> None:
     warehouse.refresh(table)
 
 
-def replace_songplays(warehouse: Warehouse, gone: DataFrame, added: DataFrame) -> None:
-    """Take the rows ``gone`` (by ``songplay_id``) out of ``songplays`` and put ``added`` in.
+def replace_rows(warehouse: Warehouse, table: str, gone: DataFrame, added: DataFrame | None = None) -> None:
+    """Take the rows ``gone`` (by primary key) out of a table that is kept by day, and put ``added`` in.
 
-    Only the days that lose a row are rewritten, which needs a warehouse with ``daily=True``;
-    other new rows are appended. Both inputs must not be recomputed from the table itself
-    once it changes: checkpoint them first.
+    Only the days that lose a row are rewritten; other new rows are appended. Both inputs
+    must not be recomputed from the table itself once it changes: checkpoint them first.
     """
-    table, name, day = "songplays", warehouse.name("songplays"), F.to_date("start_time")
+    spec, name = SPECS[table], warehouse.name(table)
+    day = F.to_date(spec.sort_key)
     days = [r[0] for r in gone.select(day).distinct().collect()]
-    if not days:
-        return append_rows(added, warehouse, table)
-    if not warehouse.daily:
+    if days and not warehouse.by_day(spec):
         raise ValueError("rows can only be taken back from a warehouse with daily=True")
+    if added is not None:
+        append_rows(added.where(~day.isin(days)) if days else added, warehouse, table)
+    if not days:
+        return
     kept = warehouse.spark.table(name).where(F.col(PLAY_DATE).isin(days)).drop(PLAY_DATE)
-    kept = kept.join(gone.select("songplay_id"), "songplay_id", "left_anti")
-    rows = kept.unionByName(added.where(day.isin(days)))
+    rows = kept.join(gone.select(spec.primary_key), spec.primary_key, "left_anti").select(*spec.names)
+    if added is not None:
+        rows = rows.unionByName(added.where(day.isin(days)))
     left = {r[0] for r in rows.select(day).distinct().collect()}
-    append_rows(added.where(~day.isin(days)), warehouse, table)
-    overwrite_partitions(_checked(rows, warehouse, SPECS[table]), name)
+    overwrite_partitions(_checked(rows, warehouse, spec), name)
     for empty in set(days) - left:
-        warehouse.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PLAY_DATE} = DATE '{empty}')")
+        nothing = f"SELECT {', '.join('NULL' for _ in spec.names)} FROM range(0)"
+        warehouse.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({PLAY_DATE} = DATE '{empty}') {nothing}")
     warehouse.refresh(table)
 
 
 def write_load(df: DataFrame, warehouse: Warehouse, table: str, load_id: str) -> None:
-    """Put the rows of one load into staging table ``table``; the same ``load_id`` again replaces them."""
-    overwrite_partitions(df.withColumn(LOAD_ID, F.lit(load_id)), warehouse.name(table))
+    """Put the rows of one load into staging table ``table``; the same ``load_id`` again replaces them.
+
+    Rows with a ``load_id`` of their own keep it.
+    """
+    rows = df if LOAD_ID in df.columns else df.withColumn(LOAD_ID, F.lit(load_id))
+    overwrite_partitions(rows, warehouse.name(table))
     warehouse.refresh(table)
 
 
+def rewrite_table(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Replace a small dimension by ``rows``, which may come from the table itself; old files are deleted."""
+    spec = SPECS[table]
+    new, old = (replace(spec, name=unique_name(table)) for _ in range(2))
+    warehouse.create_table(new)
+    _checked(rows, warehouse, spec).write.insertInto(warehouse.name(new.name))
+    for before, after in ((table, old.name), (new.name, table)):
+        warehouse.spark.sql(f"ALTER TABLE {warehouse.name(before)} RENAME TO {warehouse.name(after)}")
+    warehouse.spark.sql(f"DROP TABLE {warehouse.name(old.name)}")
+    warehouse.spark.sql(f"ANALYZE TABLE {warehouse.name(table)} COMPUTE STATISTICS NOSCAN")
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace only the partitions of table ``name`` that ``df`` has rows for.
 
@@ -224,9 +287,10 @@ def write_colocated(
 ) -> dict[str, str]:
     """Store each DataFrame bucketed and sorted on ``key`` with one bucket count.
 
-    Two such tables join on ``key`` without a shuffle on either side.
+    Two such tables join on ``key`` without a shuffle on either side. Without ``buckets``, the
+    count follows the largest table: a bucket for every ``ROWS_PER_BUCKET`` rows, and not under ``BUCKETS``.
     """
-    n = buckets or warehouse.buckets
+    n = buckets or max(BUCKETS, *[-(-df.count() // ROWS_PER_BUCKET) for df in tables.values()])
     names = {}
     for table, df in tables.items():
         name = warehouse.name(table)

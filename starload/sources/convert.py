@@ -112,8 +112,8 @@ def _issue_null_column(reason: str, failed: Column) -> Column:
     )
 
 
-def fail_on_issues(checked: DataFrame, spec: TableSpec, where: list[str]) -> DataFrame:
-    """The staging columns, with a guard that fails the job on the first blocked record.
+def fail_on_issues(checked: DataFrame, spec: TableSpec, where: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staging columns and ``keep``, with a guard that fails the job on the first blocked record.
 
     The guard sits in the projection that is written, so no optimisation can
     prune it away before the data reaches storage.
@@ -127,7 +127,7 @@ def fail_on_issues(checked: DataFrame, spec: TableSpec, where: list[str]) -> Dat
         F.to_json(F.col("issues")),
     )
     guarded = F.when(F.size("issues") > 0, F.raise_error(message)).otherwise(F.col(first))
-    return checked.select(guarded.alias(first), *spec.names[1:])
+    return checked.select(guarded.alias(first), *spec.names[1:], *keep)
 
 
 def rejected_rows(

@@ -91,7 +91,7 @@ def test_an_update_that_stopped_halfway_is_finished_by_the_next_run(spark, tmp_p
     _put(logs, "1.json", _event(0, "Alpha"))
     _put(songs, "1.json", _song("S9", "Other"))
     with monkeypatch.context() as broken:
-        broken.setattr(increments, "replace_songplays", lambda *_: 1 / 0)
+        broken.setattr(increments, "replace_rows", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             run()
     run()
