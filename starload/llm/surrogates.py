@@ -6,10 +6,11 @@
 2. Every distinct entity gets a surrogate drawn from a keyed hash. It has the
    type and format of the original: digits for digits, letters for letters of
    the same script, a valid card number for a valid one, a woman's name for a
-   woman's.
+   woman's. A name that is written in several roles has the most frequent one everywhere.
 3. A collision check runs over all entities: if two share a surrogate, or a
    surrogate is some other entity's real value, all but the first draw again,
-   until none is left. So different entities stay different, and one entity has
+   until none is left. Mail addresses, secrets and names grow longer once the short
+   ones are taken; numbers can't, and trade places where too few are free. So different entities stay different, and one entity has
    one surrogate in the whole corpus, however it is written.
 4. The surrogates are put in the places of the originals, in their formatting.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.frames import narrow, restored, with_row, written
@@ -31,7 +32,8 @@ NUMBERS = re.compile(
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\w-])"
+    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|0\d{2,4}[ -]\d{6,8}|0\d{1,4}(?P<gap>[ .-])\d{2,4}(?:(?P=gap)\d{2,4}){1,3})(?![\w-])"
     r")|(?<![\w.])(?P<plus>\(\d{3}\) ?\d{3}[ .-]\d{4})(?![\w-])"
 )
 EMAIL = re.compile(r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+")
@@ -56,6 +58,8 @@ SYLLABLES = {
     "cyrillic": ("б в г д к л м н п р с т".split(), "а е и о у".split(), ["на", "ра", "лия"], ["н", "рд", "с"], ["лл", "м", "рт"]),
     "greek": ("β γ δ κ λ μ ν π ρ σ τ".split(), "α ε η ι ο".split(), ["να", "ρα", "λια"], ["νος", "ρης", "σος"], ["λης", "μας", "ρας"]),
 }
+# Rounds of drawing after which numbers without a free surrogate trade places.
+ROUNDS = 20
 FOUND = "doc_id long, text_hash long, start int, stop int, kind string, entity string"
 
 
@@ -96,6 +100,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 if all(int(part) < 256 for part in m[0].split(".")):
                     found.append((m.start(), m.end(), "ip", m[0]))
             elif kind in ("phone", "plus"):
+                if len(digits) < 9 and digits[0] == "0":
+                    continue  # a date, such as 01.02.2024
                 found.append((m.start(), m.end(), "phone", digits[1:] if len(digits) == 11 and digits[0] == "1" else digits))
             else:
                 found.append((m.start(), m.end(), kind, digits))
@@ -142,10 +148,11 @@ def draw_surrogate(secret: bytes, kind: str, entity: str, attempt: int) -> str:
         swap = lambda c: pools[0 if c.isdigit() else 1 if c.islower() else 2]
         return text[:fixed] + "".join((p := swap(c))[next(numbers) % len(p)] if c.isalnum() else c for c in text[fixed:])
 
+    more = alike("x" * (attempt // 4))
     if kind == "email":
         name, _, domain = entity.partition("@")
         host, _, top = domain.rpartition(".")
-        return f"{alike(name)}@{alike(host)}.{top}"
+        return f"{alike(name)}{more}@{alike(host)}.{top}"
     if kind == "ip":
         first, *rest = (next(numbers) for _ in range(4))
         return ".".join(map(str, (1 + first % 223, *(n % 256 for n in rest))))
@@ -154,7 +161,7 @@ def draw_surrogate(secret: bytes, kind: str, entity: str, attempt: int) -> str:
         valid = luhn_gap(body + "0")
         return body + str((valid + (0 if luhn_gap(entity) == 0 else 1 + next(numbers) % 9)) % 10)
     if kind == "secret":
-        return alike(entity, next((len(p) for p in ("AKIA", "ASIA", "ghp_", "sk-") if entity.startswith(p)), 0))
+        return alike(entity, next((len(p) for p in ("AKIA", "ASIA", "ghp_", "sk-") if entity.startswith(p)), 0)) + more
     if kind == "iban":
         return alike(entity, 2)
     if "-" in kind:
@@ -177,27 +184,49 @@ def formatted(kind: str, surrogate: str, original: str) -> str:
     return surrogate.capitalize() if "-" in kind and original[0].isupper() else surrogate
 
 
+def pool(kind: str) -> Column:
+    """What a surrogate must be distinct among: all names, or all entities of one kind."""
+    return F.when(F.contains(kind, F.lit("-")), "name").otherwise(F.col(kind))
+
+
+def _traded(left: DataFrame) -> DataFrame:
+    """Give entities of equal kind and length each other's values, which no other entity has as its surrogate."""
+    alike = Window.partitionBy("pool", F.char_length("entity"))
+    following = F.coalesce(F.lead("entity").over(alike.orderBy("entity")), F.min("entity").over(alike))
+    return left.withColumn("surrogate", following).where("surrogate != entity").select("pool", "entity", "surrogate")
+
+
 def choose_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
-    """``kind, entity, surrogate`` for distinct ``kind, entity``: no surrogate twice, none an entity's real value."""
+    """``pool, entity, surrogate`` for ``kind, entity``: no surrogate twice, none an entity's real value.
+
+    An entity that comes with several kinds, as names do, takes the most frequent one. Where so many
+    numbers of a format are real that free ones are hardly found, real values trade places.
+    """
 
     def draw(attempt: int):
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                drawn = [draw_surrogate(secret, k.as_py(), e.as_py(), attempt) for k, e in zip(batch.column(0), batch.column(1))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(drawn, pa.string())], ["kind", "entity", "surrogate"])
+                drawn = [draw_surrogate(secret, k.as_py(), e.as_py(), attempt) for k, e in zip(batch.column(1), batch.column(2))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(drawn, pa.string())], ["pool", "kind", "entity", "surrogate"])
         return each
 
-    left, attempt, done = entities, 0, None
-    taken = entities.select("kind", F.col("entity").alias("surrogate"))
+    counted = entities.groupBy("kind", "entity").agg(F.count(F.lit(1)).alias("n"))
+    left = written(counted.groupBy(pool("kind").alias("pool"), "entity").agg(F.max_by("kind", F.struct("n", "kind")).alias("kind"))
+                   .select("pool", "kind", "entity"), "entities")
+    attempt, done = 0, None
+    taken = left.select("pool", F.col("entity").alias("surrogate"))
     while True:
-        drawn = written(left.mapInArrow(draw(attempt), "kind string, entity string, surrogate string"), "drawn_surrogates")
-        free = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).join(taken, ["kind", "surrogate"], "left_anti")
-        won = written(free.select("kind", "entity", "surrogate"), "surrogates")
+        drawn = written(left.mapInArrow(draw(attempt), "pool string, kind string, entity string, surrogate string"), "drawn_surrogates")
+        free = drawn.groupBy("pool", "surrogate").agg(F.min("entity").alias("entity")).join(taken, ["pool", "surrogate"], "left_anti")
+        if attempt >= ROUNDS:
+            traded = _traded(left)
+            free = free.join(traded, ["pool", "entity"], "left_anti").unionByName(traded)
+        won = written(free.select("pool", "entity", "surrogate"), "surrogates")
         done = won if done is None else done.unionByName(won)
-        left = written(drawn.select("kind", "entity").join(won, ["kind", "entity"], "left_anti"), "open_entities")
+        left = written(drawn.join(won, ["pool", "entity"], "left_anti").select("pool", "kind", "entity"), "open_entities")
         if left.isEmpty():
             return done
-        taken, attempt = taken.unionByName(won.select("kind", "surrogate")), attempt + 1
+        taken, attempt = taken.unionByName(won.select("pool", "surrogate")), attempt + 1
 
 
 def entity_places(docs: DataFrame) -> DataFrame:
@@ -221,8 +250,8 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     text stays null. Text outside the entities is unchanged.
     """
     places = written(entity_places(docs), "entity_places")
-    chosen = choose_surrogates(places.select("kind", "entity").distinct(), secret)
-    edits = places.distinct().join(chosen, ["kind", "entity"]).groupBy("doc_id", "text_hash").agg(
+    chosen = choose_surrogates(places.select("kind", "entity"), secret)
+    edits = places.distinct().withColumn("pool", pool("kind")).join(chosen, ["pool", "entity"]).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop", "kind", "surrogate"))).alias("_edits")
     ).withColumnsRenamed({"doc_id": "_of", "text_hash": "_hash"})
 
