@@ -11,7 +11,8 @@ its size bounds and most passages with none.
 
 For notices amid other words, every place where a template's first three words stand
 opens a window of the template's length, across lines and sentences, which is
-compared in the same way. All steps are Spark expressions.
+compared in the same way. Full licence texts are also looked for by three words further
+on, so that one with a changed opening is found. All steps are Spark expressions.
 """
 
 from __future__ import annotations
@@ -59,6 +60,26 @@ NOTICES = [
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+# Identifiers and names of licences, and the short forms in which texts refer to them.
+LICENSE_NAMES = [
+    ("Apache-2.0", "Apache 2.0"), ("MIT", "MIT"), ("ISC", "ISC"), ("Zlib", "zlib"), ("0BSD", "Zero-Clause BSD"),
+    ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("MPL-2.0", "MPL 2.0"), ("GPL-2.0", "GPL 2.0"),
+    ("GPL-3.0", "GPL 3.0"), ("LGPL-2.1", "LGPL 2.1"), ("LGPL-3.0", "LGPL 3.0"), ("AGPL-3.0", "AGPL 3.0"), ("CC0-1.0", "CC0 1.0"),
+    ("Unlicense", "Unlicense"),
+]
+SHORT_FORMS = [("SPDX-License-Identifier: {}", 0)] + [
+    (f"{verb} under the {{}} license", 1) for verb in ("distributed", "licensed", "released", "available", "published")
+]
+# Places of the words, counted from the start, by which a full licence text is looked for.
+ANCHORS = (0, 12, 30)
+# Texts at least this similar are always compared together, so that the right one is named.
+ALIKE = 0.6
+
+
+def short_notices() -> list[tuple[str, str]]:
+    """Short references to every licence of ``LICENSE_NAMES``."""
+    return [(names[0], form.format(names[use])) for form, use in SHORT_FORMS for names in LICENSE_NAMES]
+
 
 @cache
 def license_texts() -> tuple[tuple[str, str], ...]:
@@ -125,20 +146,31 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
 
 
 def enclosed_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, license, dice``: notices anywhere in a text, whatever words stand around them.
+    """``doc_id, license, dice, way``: notices anywhere in a text, whatever words stand around them.
 
-    One row for every place where a template's first three words stand, if the words from
-    there on reach ``threshold`` with a template that begins so; the most similar one is given.
-    Unless ``notices`` are given, full licence texts are templates too.
+    One row for every place where three words of a template stand that it is looked for by, if the
+    words around them reach ``threshold`` with such a template or one much like it; the most similar one is
+    given. ``way`` numbers the three words, as a text can be found by several. Unless ``notices``
+    are given, short references and full licence texts are templates too.
     """
-    templates = [(name, words, word_pairs(text)) for name, text in notices or [*NOTICES, *license_texts()] if len(words := _words(text)) > 2]
-    openers = sorted({" ".join(words[:3]) for _, words, _ in templates})
+    templates = [
+        (name, _words(text), word_pairs(text), 0, _words(text)[:3])
+        for name, text in notices or [*NOTICES, *short_notices()] if len(_words(text)) > 2
+    ]
+    texts = [] if notices else [(name, _words(text), word_pairs(text)) for name, text in license_texts()]
+    alike = lambda a, b: 2 * len(set(a) & set(b)) / (len(a) + len(b)) > ALIKE
+    templates += [
+        (name, words, pairs, at, own[at : at + 3])
+        for _, own, own_pairs in texts for at in ANCHORS for name, words, pairs in texts if alike(own_pairs, pairs)
+    ]
+    openers = sorted({" ".join(opener) for *_, opener in templates})
     known = F.array(*[
         F.struct(
-            F.lit(name).alias("license"), F.lit(f"{words[0]} {words[1]}").alias("first"), F.lit(f"{words[1]} {words[2]}").alias("second"),
+            F.lit(name).alias("license"), F.lit(" ".join(opener[:2])).alias("first"), F.lit(" ".join(opener[1:])).alias("second"),
+            F.lit(at).alias("anchor"), F.lit(openers.index(" ".join(opener))).alias("way"),
             F.lit(len(words) - 1).alias("length"), F.lit(len(pairs)).alias("n"), F.split(F.lit("|".join(pairs)), "[|]").alias("pairs"),
         )
-        for name, words, pairs in templates
+        for name, words, pairs, at, opener in templates
     ])
     rows = narrow(docs, "doc_id", "text").select("doc_id", _once(_normalised(F.col("text"))).alias("text"))
     rows = rows.where(F.col("text").rlike(rf"(?<![^ ])(?:{'|'.join(openers)})(?![^ ])"))
@@ -146,34 +178,36 @@ def enclosed_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = No
     pairs = F.zip_with(F.slice("words", 1, F.col("n")), F.slice("words", 2, F.col("n")), lambda a, b: F.concat_ws(" ", a, b))
     rows = rows.select("doc_id", _once(pairs).alias("pairs"))
     pair = lambda at: F.get(F.col("pairs"), at - 1)
-    firsts = sorted({f"{words[0]} {words[1]}" for _, words, _ in templates})
+    firsts = sorted({" ".join(opener[:2]) for *_, opener in templates})
     places = F.filter(F.sequence(F.lit(1), F.size("pairs") - 1), lambda at: pair(at).isin(firsts))
 
     def dice(template: Column, at: Column) -> Column:
-        window = F.array_distinct(F.slice("pairs", at, template["length"]))
+        window = F.array_distinct(F.slice("pairs", F.greatest(at - template["anchor"], F.lit(1)), template["length"]))
         return 2 * F.size(F.array_intersect(template["pairs"], window)) / (template["n"] + F.size(window))
 
     def best(at: Column) -> Column:
         opened = F.filter(known, lambda t: (t["first"] == pair(at)) & (t["second"] == pair(at + 1)))
-        return F.array_max(F.transform(opened, lambda t: F.struct(dice(t, at).alias("dice"), t["license"].alias("license"))))
+        return F.array_max(F.transform(opened, lambda t: F.struct(
+            dice(t, at).alias("dice"), t["license"].alias("license"), t["way"].alias("way")
+        )))
 
     found = rows.select("doc_id", F.explode(F.transform(places, best)).alias("best")).where(F.col("best.dice") >= threshold)
-    return found.select("doc_id", "best.license", "best.dice")
+    return found.select("doc_id", "best.license", "best.dice", "best.way")
 
 
 def document_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """``doc_id, licenses, n_notices, best_dice`` for every row of ``docs``.
 
     ``licenses`` lists the document's licences in order of name and is empty
-    without a notice. Most notices are found both as a passage and amid the text, so
-    ``n_notices`` takes the larger of the two counts for each licence. Rows that share
+    without a notice. Most notices are found in several ways, as a passage and amid the text, so
+    ``n_notices`` takes the largest count of one way for each licence. Rows that share
     an id share their notices.
     """
-    passages = license_notices(docs, notices, threshold).select("doc_id", "license", "dice", F.lit(1).alias("passage"))
-    enclosed = enclosed_notices(docs, notices, threshold).select("doc_id", "license", "dice", F.lit(0).alias("passage"))
-    counted = passages.unionByName(enclosed).groupBy("doc_id", "license").agg(
-        F.greatest(F.sum("passage"), F.sum(1 - F.col("passage"))).alias("n"), F.max("dice").alias("dice")
+    passages = license_notices(docs, notices, threshold).select("doc_id", "license", "dice", F.lit(-1).alias("way"))
+    ways = passages.unionByName(enclosed_notices(docs, notices, threshold)).groupBy("doc_id", "license", "way").agg(
+        F.count(F.lit(1)).alias("n"), F.max("dice").alias("dice")
     )
+    counted = ways.groupBy("doc_id", "license").agg(F.max("n").alias("n"), F.max("dice").alias("dice"))
     found = counted.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"), F.sum("n").alias("n_notices"), F.max("dice").alias("best_dice")
     )
