@@ -16,6 +16,7 @@ from starload.functions.timeparts import utc_date
 from starload.operators.star import PLAY_PAGE
 
 CANCEL_PAGE = "Cancellation Confirmation"
+HOUR_MS = 3_600_000
 
 
 def _distinct_events(events: DataFrame) -> DataFrame:
@@ -143,23 +144,18 @@ def _level_rank():
     return F.when(F.col("level") == "free", 0).when(F.col("level") == "paid", 1).otherwise(2)
 
 
-def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
-    """Each listener's level history: ``user_id, level, valid_from, valid_to``.
+def in_hours(events: DataFrame) -> DataFrame:
+    """``user_id, ts, level, bucket`` of the events that tell a listener's level; ``bucket`` numbers the hour."""
+    rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull())
+    return rows.select("user_id", "ts", "level").withColumn("bucket", F.call_function("div", F.col("ts"), F.lit(HOUR_MS)))
 
-    A period is a maximal run of rows with one level, in ts order (free before
-    paid on equal ts). Rows are first compressed per (user, hour): an hour with
-    a single level becomes one row spanning it, and only hours that mix levels
-    keep their rows. The ordered scan per user then runs over at most one row
-    per active hour plus the rows around level changes, so a listener with a
-    huge share of the events still yields a small group.
+
+def level_points(rows: DataFrame) -> DataFrame:
+    """What the rows of :func:`in_hours` say about levels: ``user_id, bucket, level, ts``.
+
+    An hour with a single level becomes one row at its first event, and only hours that mix
+    levels keep their rows. Each hour depends on its own rows alone.
     """
-    rows = events.where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull()
-    ).select("user_id", "ts", "level").withColumn(
-        "bucket", F.call_function("div", F.col("ts"), F.lit(bucket_ms))
-    )
-    # One row per (listener, hour, level); everything below reads this small table
-    # except the rare hours that mix levels, which go back to their rows.
     per_level = rows.groupBy("user_id", "bucket", "level").agg(F.min("ts").alias("ts"))
     hour = Window.partitionBy("user_id", "bucket")
     counted = per_level.withColumn("levels", F.count(F.lit(1)).over(hour))
@@ -169,10 +165,14 @@ def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
         rows.join(mixed_hours, ["user_id", "bucket"], "left_semi")
         .select("user_id", "bucket", "level", "ts").distinct()
     )
-    compact = pure.unionByName(mixed).withColumn("rank", _level_rank())
+    return pure.unionByName(mixed)
+
+
+def periods_between(points: DataFrame) -> DataFrame:
+    """``user_id, level, valid_from, valid_to`` from the rows of :func:`level_points`."""
     by_user = Window.partitionBy("user_id").orderBy("ts", "rank", "level")
     starts = (
-        compact.withColumn("prev", F.lag("level").over(by_user))
+        points.withColumn("rank", _level_rank()).withColumn("prev", F.lag("level").over(by_user))
         .where(F.col("prev").isNull() | (F.col("prev") != F.col("level")))
         .select("user_id", "level", F.col("ts").alias("valid_from"), "rank")
     )
@@ -182,6 +182,17 @@ def level_periods(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     )
 
 
+def level_periods(events: DataFrame) -> DataFrame:
+    """Each listener's level history: ``user_id, level, valid_from, valid_to``.
+
+    A period is a maximal run of rows with one level, in ts order (free before
+    paid on equal ts). The ordered scan per user runs over at most one row
+    per active hour plus the rows around level changes, so a listener with a
+    huge share of the events still yields a small group.
+    """
+    return periods_between(level_points(in_hours(events)))
+
+
 def upgrades_by_day(periods: DataFrame) -> DataFrame:
     """Per UTC date: level changes to paid from free, and to free from paid."""
     by_user = Window.partitionBy("user_id").orderBy("valid_from", _level_rank(), "level")

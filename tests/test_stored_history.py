@@ -45,3 +45,18 @@ def test_level_history_merges_late_events(spark):
     assert bag(wh.table("level_history").collect()) == bag(level_periods(first).collect())
     merge_level_history(wh, so_far, late)
     assert bag(wh.table("level_history").collect()) == bag(level_periods(so_far).collect()) != bag(level_periods(first).collect())
+
+
+def test_a_merge_needs_only_the_hours_of_its_delivery(spark):
+    rng = random.Random(9)
+    hour, schema = 3_600_000, "user_id int, level string, ts long"
+    rows = [(rng.randrange(3), rng.choice(["free", "free", "paid"]), rng.randrange(-5 * hour, 90 * hour)) for _ in range(200)]
+    wh, so_far = Warehouse(spark), []
+    merge_level_history(wh, spark.createDataFrame([], schema), spark.createDataFrame([], schema))
+    for late in (rows[:90], rows[90:180], rows[180:]):
+        so_far += late
+        hours = {(user, int(ts / hour)) for user, _, ts in late}
+        recent = [r for r in so_far if (r[0], int(r[2] / hour)) in hours]
+        merge_level_history(wh, spark.createDataFrame(recent, schema), spark.createDataFrame(late, schema))
+        want = level_periods(spark.createDataFrame(so_far, schema).checkpoint())
+        assert bag(wh.table("level_history").collect()) == bag(want.collect())
