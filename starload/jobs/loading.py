@@ -24,7 +24,7 @@ from starload.plans.tables import Warehouse, append_rows as append_to, write_col
 from starload.plans.tables import clear_table as truncate, copy_table as ctas, write_replicated as replicate
 from starload.plans.tables import scan_table as scan
 from starload.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
-from starload.session import read_input, unique_name
+from starload.session import read_input
 from starload.sources import extract, profile, records
 
 SAMPLE_EVENTS = replace(
@@ -46,11 +46,10 @@ def _typed(spark: SparkSession, folder: str):
 
 
 def _input_table(spark: SparkSession, folder: str, name: str) -> str:
-    """Register an input file as a table in place, without copying it."""
-    table = unique_name(name)
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    spark.sql(f"CREATE TABLE `{table}` USING parquet LOCATION '{path}'")
-    return f"`{table}`"
+    """Register an input file as a table of a fresh database, in place and without copying it."""
+    table = Warehouse(spark).name(name)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder.rstrip('/')}/{name}.parquet'")
+    return table
 
 
 # Framing and extraction ------------------------------------------------------

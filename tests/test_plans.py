@@ -6,6 +6,8 @@ import io
 import pytest
 
 from starload.jobs import loading, reports, star
+from starload.plans import etl
+from starload.schemas import EVENT_JSON_KEYS
 
 
 def plan(df) -> str:
@@ -137,3 +139,11 @@ def test_fact_duplicates_are_combined_before_the_shuffle(spark, sf001):
     # The tree lists the final aggregate, the shuffle, then the partial aggregate beneath it.
     first = nodes.index("Exchange")
     assert nodes[first - 1] == "HashAggregate" and nodes[first + 1] == "HashAggregate"
+
+
+def test_listing_load_errors_parses_each_record_once(spark, sf0001):
+    lines, documents = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("log_lines", "song_docs"))
+    rejects = etl.load_errors(lines, list(EVENT_JSON_KEYS), documents)
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    # For both deliveries: one parse for the values and one for the check that a record is a single object.
+    assert 2 <= plan.lower().count("from_json(") <= 6, plan.lower().count("from_json(")
