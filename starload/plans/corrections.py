@@ -12,7 +12,7 @@ from starload.functions.timeparts import start_time
 from starload.operators.constraints import row_counts
 from starload.operators.star import build_times, build_users
 from starload.plans.etl import file_load, stage_event_files
-from starload.plans.increments import rematch_plays, same_rows, timed_plays
+from starload.plans.increments import missing_rows, rematch_plays, same_rows, timed_plays
 from starload.plans.tables import LOAD_ID, Warehouse, append_rows, overwrite_partitions, replace_rows, rewrite_table
 from starload.schemas import ALL_TABLES, STAGING_EVENTS, USERS
 from starload.session import scratch_root
@@ -32,7 +32,8 @@ def _drop_loads(warehouse: Warehouse, loads: set[str]) -> None:
 def _unused_times(warehouse: Warehouse, times: DataFrame) -> DataFrame:
     """Those of ``times`` in which no staged event happened."""
     staged = warehouse.table("staging_events").select(start_time("ts").alias("start_time"))
-    return times.join(staged, "start_time", "left_anti")
+    # Sorted, as the seconds of all events would not fit the driver's memory.
+    return times.join(staged.hint("merge"), "start_time", "left_anti")
 
 
 def replace_log_files(warehouse: Warehouse, lines: DataFrame, keys: list[str]) -> None:
@@ -64,7 +65,7 @@ def replace_log_files(warehouse: Warehouse, lines: DataFrame, keys: list[str]) -
 
 
 def _missing(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    return rows.subtract(warehouse.table(table)).checkpoint()
+    return missing_rows(rows, warehouse.table(table)).checkpoint()
 
 
 def erase_listeners(warehouse: Warehouse, user_ids: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from starload.operators.star import (
     PLAY_TUPLE, build_artists, build_songs, build_times, build_users, filter_plays, songplay_tuples,
 )
 from starload.plans import etl
-from starload.plans.tables import LOAD_ID, Warehouse, append_rows, replace_rows
+from starload.plans.tables import LOAD_ID, Warehouse, append_rows, join_side, replace_rows
 from starload.schemas import SONGPLAYS
 from starload.session import scratch_root, unique_name
 from starload.sources.files import list_files, read_document_files, read_log_files
@@ -86,7 +86,7 @@ def update_star(warehouse: Warehouse) -> None:
     events, songs = (spark.table(warehouse.name(t)).where(F.col(LOAD_ID).isin(loads)) for t, loads in unseen.items())
     for table, rows in (("artists", build_artists(songs)), ("songs", build_songs(songs)),
                         ("times", build_times(events)), ("users", build_users(events))):
-        append_rows(rows.subtract(warehouse.table(table)), warehouse, table)
+        append_rows(missing_rows(rows, warehouse.table(table)), warehouse, table)
     _update_songplays(warehouse, events, songs)
     names = [(table, load) for table, loads in unseen.items() for load in loads]
     spark.createDataFrame(names, "table_name string, load_id string").write.insertInto(warehouse.name("star_loads"))
@@ -99,6 +99,15 @@ def same_rows(left: DataFrame, right: DataFrame, columns: list[str], how: str) -
     return left.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], how)
 
 
+def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The different ``rows`` that the table ``stored`` doesn't hold, nulls equal.
+
+    The join sorts both sides. By the size of its compressed files a table can look small enough to be
+    sent to every task, and then take many times that in the driver's memory.
+    """
+    return same_rows(rows, stored.hint("merge"), rows.columns, "left_anti").distinct()
+
+
 def timed_plays(events: DataFrame) -> DataFrame:
     return filter_plays(events).withColumn("start_time", start_time("ts"))
 
@@ -116,13 +125,13 @@ def rematch_plays(warehouse: Warehouse, changed: DataFrame, new_events: DataFram
     Rows of changed plays that nothing in staging gives any more go. All other rows stay, with their ids.
     """
     scratch_root(warehouse.spark)
-    changed = changed.select(*PLAY).distinct().checkpoint()
+    changed = join_side(changed.select(*PLAY).distinct().checkpoint())
     again = same_rows(timed_plays(warehouse.table("staging_events")), changed, PLAY, "left_semi").drop("start_time")
     fresh = filter_plays(new_events).select(*again.columns)
     due = songplay_tuples(again.unionByName(fresh), warehouse.table("staging_songs")).checkpoint()
     stored = warehouse.table("songplays")
-    gone = same_rows(same_rows(stored, changed, PLAY, "left_semi"), due, PLAY_TUPLE, "left_anti").checkpoint()
-    missing = due.subtract(stored.select(*PLAY_TUPLE))
+    gone = same_rows(same_rows(stored, changed, PLAY, "left_semi"), join_side(due), PLAY_TUPLE, "left_anti").checkpoint()
+    missing = missing_rows(due, stored.select(*PLAY_TUPLE))
     added = assign_identity(missing, "songplay_id", start=next_id(stored, "songplay_id")).select(*SONGPLAYS.names)
     replace_rows(warehouse, "songplays", gone, added.checkpoint())
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starload.functions.timeparts import start_time
 from starload.plans import corrections, etl
 from starload.plans.compaction import compact_days
-from starload.plans.tables import Warehouse, append_rows
+from starload.plans.increments import missing_rows
+from starload.plans.tables import Warehouse, append_rows, join_side
 from starload.schemas import ALL_TABLES, EVENT_JSON_KEYS, SONGPLAYS
 from starload.streaming import continuous
 from tests.conftest import bag
@@ -133,3 +134,17 @@ def test_old_updates_are_folded(spark, monkeypatch):
             write(spark.createDataFrame(rows, "k int, n long"), batch)
         assert {r.k: r.n for r in continuous.latest_rows(wh, "log", ["k"]).collect()} == want
     assert spark.table(wh.name("log")).select("batch_id").distinct().count() == 4
+
+
+def test_stored_tables_and_large_corrections_are_not_sent_to_every_task(spark, monkeypatch):
+    """Both look small in compressed files, so the planner alone would gather them in the driver."""
+    wh = _loaded(spark, FIRST)
+    times = wh.table("times").limit(2).checkpoint()
+    lacking = missing_rows(times.unionByName(times), wh.table("times"))
+    ids = wh.table("songplays").select("songplay_id").checkpoint()
+    sent = lambda df: "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+    assert not sent(lacking) and lacking.isEmpty()
+    assert not sent(corrections._unused_times(wh, times)) and corrections._unused_times(wh, times).isEmpty()
+    assert "merge" not in join_side(ids)._jdf.queryExecution().logical().toString()
+    monkeypatch.setattr("starload.plans.tables.MOST_SENT", 1)
+    assert not sent(wh.table("songplays").join(join_side(ids), "songplay_id", "left_anti"))
