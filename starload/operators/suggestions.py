@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.identity import assign_identity
+from starload.operators.ranking import rank_unseen
 from starload.operators.star import filter_plays
 
 SONG = ["artist", "song"]
@@ -51,24 +50,14 @@ def recommend_songs(plays: DataFrame, k: int = 10, rank: int = 8, regularization
     matrix (alternating least squares for implicit feedback) learns ``rank`` traits of each song
     and listener. Fewer songs are given only to a listener who has fewer left.
     """
-    heard = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    heard = plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")).checkpoint()
     numbers = assign_identity(heard.select("song_id").distinct(), "item")
     ratings = heard.join(numbers, "song_id").select("user_id", "item", "plays").checkpoint()
-    sizes = ratings.groupBy("user_id").agg(F.ceil(F.log2(F.count(F.lit(1)) + k)).cast("int").alias("size")).checkpoint()
-    found = sizes.select("user_id", F.lit(0).alias("item"), F.lit(0.0).cast("float").alias("rating")).limit(0)
-    if not ratings.isEmpty():
-        model = ALS(
-            userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
-            regParam=regularization, alpha=confidence, seed=7,
-        ).fit(ratings)
-        # The model ranks all songs. Who has heard many needs a longer list, so that k new ones are on it;
-        # listeners are taken together by powers of two.
-        lists = [
-            model.recommendForUserSubset(sizes.where(F.col("size") == size), 2**size).select("user_id", F.explode("recommendations").alias("r"))
-            for (size,) in sizes.select("size").distinct().collect()
-        ]
-        found = reduce(DataFrame.unionByName, lists).select("user_id", "r.*")
-    new = found.join(ratings, ["user_id", "item"], "left_anti")
-    best = Window.partitionBy("user_id").orderBy(F.desc("rating"), "item")
-    top = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    if ratings.isEmpty():
+        return heard.select("user_id", F.lit(0).alias("rank"), "song_id")
+    model = ALS(
+        userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
+        regParam=regularization, alpha=confidence, seed=7,
+    ).fit(ratings)
+    top = rank_unseen(model.userFactors, model.itemFactors, ratings.select("user_id", "item"), k)
     return top.join(numbers, "item").select("user_id", "rank", "song_id")

@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starload.jobs import suggestions as jobs
-from starload.operators import churn, star
+from starload.operators import churn, ranking, star
 from starload.operators.suggestions import recommend_songs
 
 CUT = jobs.LEARN_BEFORE_MS
@@ -42,6 +43,25 @@ def test_recommendations_where_few_songs_are_left(spark):
     assert recommend_songs(plays.limit(0)).count() == 0
 
 
+def test_ranking_matches_all_scores(spark, monkeypatch):
+    """Parts of users and items give what all scores give, however much a listener has heard."""
+    monkeypatch.setattr(ranking, "ITEMS_PER_TASK", 1500)
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(60, 4)).astype("f"), (rng.normal(size=(4000, 4)) * rng.random((4000, 1)) ** 3).astype("f")
+    seen = [rng.choice(4000, size=n, replace=False) for n in [0, 3998, 4000, *rng.integers(1, 900, 57)]]
+    frame = lambda f: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(f)], "id int, features array<float>")
+    pairs = spark.createDataFrame([(u, int(i)) for u, known in enumerate(seen) for i in known], "user_id int, item int")
+    got = defaultdict(list)
+    top = ranking.rank_unseen(frame(users), frame(items), pairs, 5)
+    for r in top.orderBy("user_id", "rank").collect():
+        got[r.user_id].append(r.item)
+    for u, known in enumerate(seen):
+        scores = users[u] @ items.T
+        scores[known] = -np.inf
+        want = np.sort(scores[scores > -np.inf])[::-1][:5]
+        assert len(set(got[u])) == len(want) and np.allclose(scores[got[u]], want, atol=1e-5)
+
+
 def test_churn_scores_beat_the_share(spark, sf001):
     rows = jobs.churn_scores(spark, sf001).collect()
     share = sum(r.churned for r in rows) / len(rows)
