@@ -88,7 +88,8 @@ def erase_listeners(warehouse: Warehouse, user_ids: DataFrame) -> DataFrame:
         overwrite_partitions(kept, warehouse.name("staging_events"))
     _drop_loads(warehouse, emptied)
     replace_rows(warehouse, "times", _unused_times(warehouse, times).checkpoint())
-    replace_rows(warehouse, "songplays", warehouse.table("songplays").join(erased, "user_id", "left_semi").checkpoint())
+    plays = warehouse.table("songplays").select("start_time", "user_id").join(erased, "user_id", "left_semi").distinct()
+    replace_rows(warehouse, "songplays", plays.checkpoint(), key="user_id")
     users = warehouse.table("users")
     if not users.join(erased, "user_id", "left_semi").isEmpty():
         rewrite_table(users.join(erased, "user_id", "left_anti").select(*USERS.names), warehouse, "users")

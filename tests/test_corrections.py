@@ -148,3 +148,13 @@ def test_stored_tables_and_large_corrections_are_not_sent_to_every_task(spark, m
     assert "merge" not in join_side(ids)._jdf.queryExecution().logical().toString()
     monkeypatch.setattr("starload.plans.tables.MOST_SENT", 1)
     assert not sent(wh.table("songplays").join(join_side(ids), "songplay_id", "left_anti"))
+
+
+def test_erased_plays_are_found_by_their_listener(spark, monkeypatch):
+    """A listener has many plays; looking for each by its id would shuffle all plays that stay."""
+    wh, sides = _loaded(spark, FIRST), []
+    monkeypatch.setattr("starload.plans.tables.join_side", lambda rows: sides.append(rows.columns) or rows)
+    user = wh.table("songplays").select("user_id").limit(1).checkpoint()
+    corrections.erase_listeners(wh, user)
+    assert ["user_id"] in sides and ["songplay_id"] not in sides
+    assert wh.table("songplays").join(user, "user_id").isEmpty()
