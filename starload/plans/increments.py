@@ -128,7 +128,8 @@ def rematch_plays(warehouse: Warehouse, changed: DataFrame, new_events: DataFram
     changed = join_side(changed.select(*PLAY).distinct().checkpoint())
     again = same_rows(timed_plays(warehouse.table("staging_events")), changed, PLAY, "left_semi").drop("start_time")
     fresh = filter_plays(new_events).select(*again.columns)
-    due = songplay_tuples(again.unionByName(fresh), warehouse.table("staging_songs")).checkpoint()
+    staged = warehouse.table("staging_events").count()
+    due = songplay_tuples(again.unionByName(fresh), warehouse.table("staging_songs"), most=staged).checkpoint()
     stored = warehouse.table("songplays")
     gone = same_rows(same_rows(stored, changed, PLAY, "left_semi"), join_side(due), PLAY_TUPLE, "left_anti").checkpoint()
     missing = missing_rows(due, stored.select(*PLAY_TUPLE))

@@ -141,6 +141,16 @@ def test_fact_duplicates_are_combined_before_the_shuffle(spark, sf001):
     assert nodes[first - 2 : first] == ["HashAggregate", "HashAggregate"] and nodes[first + 1] != "HashAggregate"
 
 
+def test_tasks_that_remove_repeated_plays_follow_the_number_of_events(spark, sf0001, monkeypatch):
+    from starload.operators import star as ops
+
+    events, songs = star.inputs(spark, sf0001)
+    monkeypatch.setattr(ops, "EVENTS_PER_TASK", 50)
+    tuples = ops.songplay_tuples(events, songs)
+    assert tuples.rdd.getNumPartitions() == -(-events.count() // 50)
+    assert ops.songplay_tuples(events, songs, most=1000).rdd.getNumPartitions() == 20
+
+
 def test_listing_load_errors_parses_each_record_once(spark, sf0001):
     lines, documents = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("log_lines", "song_docs"))
     rejects = etl.load_errors(lines, list(EVENT_JSON_KEYS), documents)
