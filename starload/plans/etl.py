@@ -186,7 +186,7 @@ def append_songplays(warehouse: Warehouse, tuples: DataFrame) -> None:
     """Give play tuples ids after the current maximum and append them to ``songplays``."""
     start = next_id(warehouse.table("songplays"), "songplay_id")
     rows = assign_identity(tuples, "songplay_id", start=start).select(*SONGPLAYS.names)
-    append_rows(rows, warehouse, "songplays")
+    append_rows(rows, warehouse, "songplays", size=rows.count())
 
 
 def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:

@@ -151,6 +151,25 @@ def test_tasks_that_remove_repeated_plays_follow_the_number_of_events(spark, sf0
     assert ops.songplay_tuples(events, songs, most=1000).rdd.getNumPartitions() == 20
 
 
+def test_large_buckets_get_several_files(spark, sf0001, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from starload.plans import tables
+
+    events, songs = star.inputs(spark, sf0001)
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 10)
+    warehouse = tables.Warehouse(spark, buckets=4)
+    warehouse.reset()
+    etl.load_star(warehouse, events, songs)
+    plays = warehouse.table("songplays")
+    files = plays.select(F.col("_metadata.file_path").alias("file")).groupBy("file").count()
+    assert files.count() > 8
+    # Each file belongs to one bucket, so the join by bucket finds every play.
+    joined = plays.join(warehouse.table("times").hint("merge"), "start_time")
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == plays.count() > 100
+
+
 def test_listing_load_errors_parses_each_record_once(spark, sf0001):
     lines, documents = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("log_lines", "song_docs"))
     rejects = etl.load_errors(lines, list(EVENT_JSON_KEYS), documents)
