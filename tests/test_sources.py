@@ -118,3 +118,10 @@ def test_scan_records_in_both_framings(spark):
     objects = files.scan_records(spark, os.path.join(root, "song_data"), "documents")
     assert sorted(r.raw for r in lines.collect()) == ['{"a":1}', '{"a":2}']
     assert sorted(json.loads(r.raw)["a"] for r in objects.collect()) == [1, 2]
+
+
+def test_records_keep_all_but_the_blanks_around_them(spark):
+    # Made-up lines; U+2028 ends a line for text patterns, but is no blank.
+    lines = [" \t{}\x0b\f\r\n", "{} \u2028", "\xa0{} "]
+    rows = spark.createDataFrame([(x,) for x in lines], "raw string").select(records.record_text("raw"))
+    assert [r[0] for r in rows.collect()] == ["{}", "{} \u2028", "\xa0{}"]
